@@ -24,9 +24,18 @@ def approx_distinct_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_patients_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fills and estimated distinct patients per product and half-year."""
+    """Fills and distinct patients per product and half-year.
+
+    Most (product, period) groups hold a handful of patients, where a sketch
+    cannot promise a relative error; the distinct (product, period, patient)
+    triples are counted exactly instead, spread over tasks by hash so the hot
+    product is not gathered in one task.
+    """
     fills = study_fills(Warehouse(spark, source_dir).fills).where(filled("product_id"))
-    return approx.approx_distinct_by(fills, ["product_id", "period"], "patient_id", "approx_patients")
+    return fills.groupBy("product_id", "period").agg(
+        F.count(F.lit(1)).alias("n_fills"),
+        F.count_distinct("patient_id").alias("approx_patients"),
+    )
 
 
 def approx_drug_cost_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,13 +54,19 @@ def approx_frequent_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_patients_per_code(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Slot count and estimated distinct patients per diagnosis category."""
+    """Slot count and distinct patients per diagnosis category.
+
+    Rare categories have few patients, where a sketch cannot promise a
+    relative error, so distinct (category, patient) pairs are counted exactly;
+    the pairs are spread over tasks by hash, so common codes do not gather in
+    one task.
+    """
     return (
         _category_slots(spark, source_dir)
         .groupBy("code")
         .agg(
             F.count(F.lit(1)).alias("n_slots"),
-            F.approx_count_distinct("patient_id", approx.DISTINCT_RSD).alias("approx_patients"),
+            F.count_distinct("patient_id").alias("approx_patients"),
         )
     )
 

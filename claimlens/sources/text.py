@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 
 def write_headerless_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Headerless delimited part files; null is an empty field.
+    """Headerless delimited part files; null and '' are both an empty field.
 
     Row order is that of ``df``: a globally sorted DataFrame is written as
     range-partitioned part files in key order.
@@ -18,6 +18,7 @@ def write_headerless_csv(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("header", "false")
         .option("sep", sep)
         .option("nullValue", "")
+        .option("emptyValue", "")
         .option("dateFormat", "yyyyMMdd")
         .csv(path)
     )
