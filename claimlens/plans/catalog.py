@@ -8,7 +8,18 @@ from __future__ import annotations
 
 from importlib import resources
 
-from claimlens.plans import cohorts, contacts, diagnoses, drugs, loading, model_table, patients, rules
+from claimlens.plans import (
+    approximate,
+    cohorts,
+    contacts,
+    diagnoses,
+    drugs,
+    loading,
+    model_table,
+    models,
+    patients,
+    rules,
+)
 
 JOBS = {
     "load_beneficiary_summary": loading.load_beneficiary_summary,
@@ -52,6 +63,36 @@ JOBS = {
     "target_code_rules": rules.target_code_rules,
     "target_code_rules_by_year": rules.target_code_rules_by_year,
     "sampled_code_rules": rules.sampled_code_rules,
+    "stratified_folds": models.stratified_folds,
+    "standardized_features": models.standardized_features,
+    "naive_bayes_scores": models.naive_bayes_scores,
+    "naive_bayes_cv_auc": models.naive_bayes_cv_auc,
+    "logistic_scores": models.logistic_scores,
+    "logistic_cv_auc": models.logistic_cv_auc,
+    "forest_scores": models.forest_scores,
+    "feature_importances": models.feature_importances,
+    "recursive_feature_elimination": models.recursive_feature_elimination,
+    "mortality_model_report": models.mortality_model_report,
+    "model_report_by_feature_block": models.model_report_by_feature_block,
+    "per_split_scaling_report": models.per_split_scaling_report,
+    "feature_auc_screen": models.feature_auc_screen,
+    "approx_distinct_products": approximate.approx_distinct_products,
+    "approx_patients_per_product": approximate.approx_patients_per_product,
+    "approx_drug_cost_quantiles": approximate.approx_drug_cost_quantiles,
+    "approx_frequent_codes": approximate.approx_frequent_codes,
+    "approx_patients_per_code": approximate.approx_patients_per_code,
+    "approx_feature_auc": approximate.approx_feature_auc,
+}
+
+# Jobs whose result is also exported in a fixed text layout:
+# name -> function(spark, source_dir, output_path).
+EXPORTS = {
+    "patient_extract": loading.write_patient_extract,
+    "claim_diagnosis_table": diagnoses.write_claim_diagnosis_exports,
+    "provider_month_table": contacts.write_provider_month_export,
+    "code_mortality_contrast": cohorts.write_code_mortality_contrast,
+    "condition_flag_table": cohorts.write_condition_flags,
+    "target_code_rules": rules.write_target_code_rules,
 }
 
 
