@@ -16,7 +16,7 @@ from claimlens.sources import Warehouse
 
 def approx_distinct_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fills and estimated distinct products per study half-year."""
-    fills = study_fills(Warehouse(spark, source_dir).fills)
+    fills = study_fills(Warehouse(spark, source_dir).fills_for("fill_date", "product_id"))
     product = F.when(filled("product_id"), F.col("product_id"))
     return approx.approx_distinct_by(
         fills.withColumn("product_id", product), ["period"], "product_id", "approx_products"
@@ -31,7 +31,9 @@ def approx_patients_per_product(spark: SparkSession, source_dir: str) -> DataFra
     triples are counted exactly instead, spread over tasks by hash so the hot
     product is not gathered in one task.
     """
-    fills = study_fills(Warehouse(spark, source_dir).fills).where(filled("product_id"))
+    fills = study_fills(Warehouse(spark, source_dir).fills_for("patient_id", "fill_date", "product_id")).where(
+        filled("product_id")
+    )
     return fills.groupBy("product_id", "period").agg(
         F.count(F.lit(1)).alias("n_fills"),
         F.count_distinct("patient_id").alias("approx_patients"),
@@ -40,11 +42,11 @@ def approx_patients_per_product(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_drug_cost_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of fill cost per half-year."""
-    return approx.cost_quantiles(study_fills(Warehouse(spark, source_dir).fills))
+    return approx.cost_quantiles(study_fills(Warehouse(spark, source_dir).fills_for("fill_date", "cost")))
 
 
 def _category_slots(spark: SparkSession, source_dir: str) -> DataFrame:
-    slots = diagnosis_slots(Warehouse(spark, source_dir).claims)
+    slots = diagnosis_slots(Warehouse(spark, source_dir).claims_for("patient_id", "diagnoses"))
     return slots.select("patient_id", category("code").alias("code"))
 
 

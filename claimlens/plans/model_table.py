@@ -29,12 +29,12 @@ MODEL_TABLE_SCHEMA = T.StructType(
 
 def build_model_table(wh: Warehouse, setting: str = "outpatient") -> DataFrame:
     """Diagnosis block of ``setting`` joined with provider and drug blocks."""
-    claims = wh.claims
-    diagnosis = features.diagnosis_features(
-        claim_ops.claim_age_rows(claims.where(F.col("setting") == setting), wh.register), setting
+    claims = wh.claims_for("patient_id", "end_date", "diagnoses").where(F.col("setting") == setting)
+    diagnosis = features.diagnosis_features(claim_ops.claim_age_rows(claims, wh.register), setting)
+    providers = features.provider_period_counts(
+        features.provider_month_table(wh.claims_for("patient_id", "end_date"), wh.register)
     )
-    providers = features.provider_period_counts(features.provider_month_table(claims, wh.register))
-    drugs = features.drug_period_aggregates(wh.fills)
+    drugs = features.drug_period_aggregates(wh.fills_for("patient_id", "fill_date", "product_id", "cost"))
     return features.model_table(diagnosis, providers, drugs)
 
 

@@ -5,15 +5,20 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.sources.layouts import RAW_LAYOUTS, ROW_KEYS
 from claimlens.sources.loaders import (
     Loaded,
     all_claims,
+    claims_once,
     load_beneficiary_summary,
     load_drug_events,
     load_inpatient_claims,
     load_outpatient_claims,
+    typed_drug_events,
+    typed_inpatient_claims,
+    typed_outpatient_claims,
 )
 from claimlens.sources.raw import read_delimited, read_positional, read_raw, table_path
 
@@ -47,13 +52,36 @@ class Warehouse:
     @cached_property
     def claims(self) -> DataFrame:
         """Both settings in one shape, each segment once."""
-        return all_claims(self.inpatient, self.outpatient)
+        return claims_once(self.raw("inpatient_claims"), self.raw("outpatient_claims"))
 
     @cached_property
     def fills(self) -> DataFrame:
         """Typed fills with a valid fill date, each event once."""
         return load_drug_events(self.raw("drug_events")).table
 
+    def claims_for(self, *columns: str) -> DataFrame:
+        """Claims of both settings reduced to ``columns``, each segment once.
+
+        Repeats are removed over these columns plus the row key, so a job
+        reads and shuffles only what it uses.
+        """
+        keep = list(dict.fromkeys(["setting", "claim_id", "segment", *columns]))
+        typed = all_claims(
+            typed_inpatient_claims(self.raw("inpatient_claims")),
+            typed_outpatient_claims(self.raw("outpatient_claims")),
+        )
+        return typed.select(*keep).distinct()
+
+    def fills_for(self, *columns: str) -> DataFrame:
+        """Fills with a valid fill date reduced to ``columns``, each event once."""
+        keep = list(dict.fromkeys(["event_id", *columns]))
+        return (
+            typed_drug_events(self.raw("drug_events"))
+            .select(*keep)
+            .distinct()
+            .where(F.col("fill_date").isNotNull())
+        )
+
     @cached_property
     def register(self) -> DataFrame:
         """One row per patient: birth, death, ever_died, death_period."""
@@ -68,6 +96,7 @@ __all__ = [
     "ROW_KEYS",
     "Warehouse",
     "all_claims",
+    "claims_once",
     "load_beneficiary_summary",
     "load_drug_events",
     "load_inpatient_claims",

@@ -1,9 +1,13 @@
 """Typed tables from the raw layouts.
 
-Each loader keeps every source row once (rows equal in the table's row key are
-copies), turns ``yyyyMMdd`` text into dates (null when not a real date), and,
-where a date is required, splits the failing rows off into a quarantine table
-with the reason.
+Each loader keeps every source row once, turns ``yyyyMMdd`` text into dates
+(null when not a real date), and, where a date is required, splits the
+failing rows off into a quarantine table with the reason.
+
+Rows equal in the table's row key are whole-row copies, so repeats are
+removed with a hash-based ``distinct`` over the typed projection (which
+includes the row key).  That reads only the columns the table keeps and
+needs no sort, unlike keeping one row per key.
 """
 
 from __future__ import annotations
@@ -24,8 +28,11 @@ class Loaded(NamedTuple):
     quarantine: DataFrame
 
 
-def _once(raw: DataFrame, name: str) -> DataFrame:
-    return raw.dropDuplicates(list(ROW_KEYS[name]))
+def _once(typed: DataFrame, name: str) -> DataFrame:
+    missing = set(ROW_KEYS[name]) - set(typed.columns)
+    if missing:
+        raise ValueError(f"row key columns {sorted(missing)} must be kept to remove repeats")
+    return typed.distinct()
 
 
 def _code_array(slots) -> F.Column:
@@ -49,7 +56,9 @@ def load_beneficiary_summary(raw: DataFrame) -> Loaded:
     Rows without a valid birth date go to quarantine (reason
     ``invalid_birth_date``); an invalid death date becomes null.
     """
-    rows = _once(raw, "beneficiary_summary").withColumn("_birth", valid_date("birth_date"))
+    rows = _once(raw.select(*BENEFICIARY_COLUMNS), "beneficiary_summary").withColumn(
+        "_birth", valid_date("birth_date")
+    )
     table = rows.where(F.col("_birth").isNotNull()).select(
         *[
             F.col("_birth").alias(c)
@@ -72,12 +81,26 @@ DRUG_EVENT_COLUMNS = (
 ).split()
 
 
+def typed_drug_events(raw: DataFrame) -> DataFrame:
+    """Fills typed (invalid fill date null, '' product null), repeats not removed."""
+    return raw.select(
+        *[
+            valid_date("fill_date").alias(c)
+            if c == "fill_date"
+            else F.nullif(F.col(c), F.lit("")).alias(c)
+            if c == "product_id"
+            else F.col(c)
+            for c in DRUG_EVENT_COLUMNS
+        ]
+    )
+
+
 def load_drug_events(raw: DataFrame) -> Loaded:
     """Prescription fills with a date-typed fill date; '' product becomes null.
 
     Fills without a valid fill date go to quarantine (``invalid_fill_date``).
     """
-    rows = _once(raw, "drug_events").withColumn("_fill", valid_date("fill_date"))
+    rows = _once(raw.select(*DRUG_EVENT_COLUMNS), "drug_events").withColumn("_fill", valid_date("fill_date"))
     table = rows.where(F.col("_fill").isNotNull()).select(
         *[
             F.col("_fill").alias(c)
@@ -94,13 +117,9 @@ def load_drug_events(raw: DataFrame) -> Loaded:
     return Loaded(table, quarantine)
 
 
-def load_inpatient_claims(raw: DataFrame) -> DataFrame:
-    """Inpatient claim segments with dates, diagnosis and procedure arrays.
-
-    ``diagnoses`` always has 10 elements and ``procedures`` 6.  No row is
-    dropped for a bad date; the date becomes null.
-    """
-    return _once(raw, "inpatient_claims").select(
+def typed_inpatient_claims(raw: DataFrame) -> DataFrame:
+    """Inpatient rows typed, repeats not yet removed."""
+    return raw.select(
         "claim_id",
         "segment",
         "patient_id",
@@ -119,9 +138,18 @@ def load_inpatient_claims(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_outpatient_claims(raw: DataFrame) -> DataFrame:
-    """Outpatient claim segments with dates, code arrays and HCPCS codes."""
-    return _once(raw, "outpatient_claims").select(
+def load_inpatient_claims(raw: DataFrame) -> DataFrame:
+    """Inpatient claim segments with dates, diagnosis and procedure arrays.
+
+    ``diagnoses`` always has 10 elements and ``procedures`` 6.  No row is
+    dropped for a bad date; the date becomes null.
+    """
+    return _once(typed_inpatient_claims(raw), "inpatient_claims")
+
+
+def typed_outpatient_claims(raw: DataFrame) -> DataFrame:
+    """Outpatient rows typed, repeats not yet removed."""
+    return raw.select(
         "claim_id",
         "segment",
         "patient_id",
@@ -139,12 +167,16 @@ def load_outpatient_claims(raw: DataFrame) -> DataFrame:
     )
 
 
+def load_outpatient_claims(raw: DataFrame) -> DataFrame:
+    """Outpatient claim segments with dates, code arrays and HCPCS codes."""
+    return _once(typed_outpatient_claims(raw), "outpatient_claims")
+
+
 CLAIM_COLUMNS = (
     "setting",
     "claim_id",
     "segment",
     "patient_id",
-    "start_date",
     "end_date",
     "admission_date",
     "discharge_date",
@@ -159,7 +191,8 @@ CLAIM_COLUMNS = (
 def all_claims(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
     """Both typed claim tables in one shape, tagged with ``setting``.
 
-    Outpatient claims carry no admission or discharge date.
+    Outpatient claims carry no admission or discharge date.  Repeats in the
+    inputs stay; ``claims_once`` removes them over this narrower shape.
     """
     inp = inpatient.withColumn("setting", F.lit("inpatient"))
     out = (
@@ -168,3 +201,13 @@ def all_claims(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
         .withColumn("discharge_date", F.lit(None).cast("date"))
     )
     return inp.select(*CLAIM_COLUMNS).unionByName(out.select(*CLAIM_COLUMNS))
+
+
+def claims_once(inpatient_raw: DataFrame, outpatient_raw: DataFrame) -> DataFrame:
+    """Both settings in one shape, each segment once.
+
+    Repeats are removed after the projection to the shared columns, so the
+    shuffle carries those columns only (not, say, the HCPCS array).
+    """
+    typed = all_claims(typed_inpatient_claims(inpatient_raw), typed_outpatient_claims(outpatient_raw))
+    return typed.distinct()
