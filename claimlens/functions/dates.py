@@ -19,9 +19,12 @@ def valid_date(text) -> Column:
 
 
 def year_month(date) -> Column:
-    """A date's month as the integer ``yyyyMM``; null stays null."""
-    d = as_col(date)
-    return (F.year(d) * 100 + F.month(d)).cast("int")
+    """A date's month as the integer ``yyyyMM``; null stays null.
+
+    The date is referenced once, so a pushed-down filter that inlines a
+    parsed date does not parse it twice.
+    """
+    return F.date_format(as_col(date), "yyyyMM").cast("int")
 
 
 def midnight_stamp(date) -> Column:

@@ -20,23 +20,34 @@ CATCH_ALL_PERIOD = N_PERIODS + 1
 STUDY_PERIODS = tuple(range(1, N_PERIODS + 1))
 
 
+def _study_months() -> list[tuple[int, int]]:
+    """(yyyyMM, period) for every month of periods 1-5."""
+    months = []
+    year, month = divmod(FIRST_MONTH, 100)
+    index = 0
+    while year * 100 + month <= LAST_MONTH:
+        months.append((year * 100 + month, index // 6 + 1))
+        index += 1
+        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+    return months
+
+
 def half_year_period(month) -> Column:
-    """Period 1-6 of a ``yyyyMM`` month; null stays null."""
+    """Period 1-6 of a ``yyyyMM`` month; null stays null.
+
+    A lookup in a literal map of the 30 study months; the month is referenced
+    twice at most, so inlined date parsing stays cheap.
+    """
     m = as_col(month)
-    in_study = m.between(FIRST_MONTH, LAST_MONTH)
-    index = (F.floor(m / 100) - 2008) * 2 + F.when(m % 100 > 6, 1).otherwise(0) + 1
-    return (
-        F.when(m.isNull(), F.lit(None))
-        .when(in_study, index)
-        .otherwise(F.lit(CATCH_ALL_PERIOD))
-        .cast("int")
-    )
+    lookup = F.create_map(*[F.lit(x) for pair in _study_months() for x in pair])
+    return F.coalesce(
+        F.try_element_at(lookup, m), F.when(m.isNotNull(), F.lit(CATCH_ALL_PERIOD))
+    ).cast("int")
 
 
 def in_study_period(period) -> Column:
-    """True for periods 1-5; false for the catch-all and for null."""
-    p = as_col(period)
-    return p.isNotNull() & p.between(1, N_PERIODS)
+    """True for periods 1-5; not true for the catch-all or null."""
+    return as_col(period).isin(*STUDY_PERIODS)
 
 
 def death_period(death_month) -> Column:
