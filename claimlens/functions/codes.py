@@ -45,8 +45,15 @@ def filled(code) -> Column:
     return c.isNotNull() & (c != "")
 
 
+def category_sql(code_sql: str) -> str:
+    """SQL text of the category of the code held in expression ``code_sql``."""
+    return f"CASE WHEN {code_sql} IS NOT NULL AND {code_sql} <> '' THEN substring({code_sql}, 1, 3) END"
+
+
 def category(code) -> Column:
     """The three-character category of a code as stored; none for null or ''."""
+    if isinstance(code, str):
+        return F.expr(category_sql(f"`{code}`"))
     c = as_col(code)
     return F.when(filled(c), F.substring(c, 1, 3))
 

@@ -14,6 +14,8 @@ def valid_date(text) -> Column:
     Anything that is not a real calendar date -- null, ``''``, ``00000000``,
     ``20090229``, ``20101332`` -- becomes null instead of raising.
     """
+    if isinstance(text, str):
+        return F.expr(f"CASE WHEN `{text}` RLIKE '^[0-9]{{8}}$' THEN try_to_date(`{text}`, 'yyyyMMdd') END")
     c = as_col(text)
     return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 

@@ -39,7 +39,7 @@ def half_year_period(month) -> Column:
     twice at most, so inlined date parsing stays cheap.
     """
     m = as_col(month)
-    lookup = F.create_map(*[F.lit(x) for pair in _study_months() for x in pair])
+    lookup = F.expr("map(" + ", ".join(f"{m}, {p}" for m, p in _study_months()) + ")")
     return F.coalesce(
         F.try_element_at(lookup, m), F.when(m.isNotNull(), F.lit(CATCH_ALL_PERIOD))
     ).cast("int")

@@ -15,7 +15,7 @@ from claimlens.functions import (
     midnight_stamp,
     year_month,
 )
-from claimlens.functions.codes import COUNTED_CHAPTERS, total_codes
+from claimlens.functions.codes import COUNTED_CHAPTERS, category_sql
 
 CATEGORY_COLUMNS = tuple(f"category_{i}" for i in range(1, 11))
 
@@ -29,7 +29,7 @@ def claim_categories(claims: DataFrame) -> DataFrame:
         "setting",
         "patient_id",
         year_month("end_date").alias("month"),
-        *[category(F.col("diagnoses")[i]).alias(c) for i, c in enumerate(CATEGORY_COLUMNS)],
+        *[F.expr(f"{category_sql(f'diagnoses[{i}]')} AS {c}") for i, c in enumerate(CATEGORY_COLUMNS)],
     )
 
 
@@ -80,7 +80,7 @@ def patient_chapter_table(age_rows: DataFrame) -> DataFrame:
     return counted.groupBy("setting", "patient_id").agg(
         F.min("month").alias("month"),
         F.min_by("age", "month").alias("age"),
-        *[F.sum(c).alias(c) for c in CHAPTER_COLUMNS],
+        *[F.expr(f"sum({c}) AS {c}") for c in CHAPTER_COLUMNS],
         F.sum("total_codes").alias("total_codes"),
         F.max("ever_died").alias("ever_died"),
     ).select(
@@ -90,7 +90,7 @@ def patient_chapter_table(age_rows: DataFrame) -> DataFrame:
 
 def claim_chapter_counts(claims: DataFrame) -> DataFrame:
     """Each claim segment's ten diagnosis slots counted by ICD-9 chapter."""
-    cats = [category(F.col("diagnoses")[i]) for i in range(10)]
+    cats = [F.expr(category_sql(f"diagnoses[{i}]")) for i in range(10)]
     return with_chapter_counts(claims, cats, ["setting", "claim_id", "segment"])
 
 
@@ -151,7 +151,8 @@ def code_events(inpatient: DataFrame) -> DataFrame:
 
 def chapter_sums(rows: DataFrame, keys: list[str], extra_aggs: list) -> DataFrame:
     """Sum chapter counters and the V/E-free total over ``keys``."""
+    total = " + ".join(f"chapter_{n}" for n in COUNTED_CHAPTERS)
     return rows.groupBy(*keys).agg(
         *extra_aggs,
-        *[F.sum(c).alias(c) for c in CHAPTER_COLUMNS],
-    ).withColumn("total_codes", total_codes([f"chapter_{n}" for n in COUNTED_CHAPTERS]))
+        *[F.expr(f"sum({c}) AS {c}") for c in CHAPTER_COLUMNS],
+    ).withColumn("total_codes", F.expr(f"CAST({total} AS BIGINT)"))

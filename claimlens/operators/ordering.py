@@ -5,14 +5,15 @@ are range-partitioned on (group, order) so every partition holds a contiguous
 slice of the order; totals inside a partition come from a window over that
 partition alone, and each partition's offset from a small table of partition
 totals (at most partitions x groups rows, so its broadcast is bounded).  The
-partitioned rows are checkpointed to the shared checkpoint folder, which both
-fixes their partition assignment and cuts the lineage.
+partitioned rows are written once to the shared work folder, which both fixes
+their partition assignment and cuts the lineage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from claimlens.session import materialize
 
 
 def running_totals(
@@ -26,9 +27,9 @@ def running_totals(
     group that come strictly before each row in ``order_cols`` order.
 
     The order must be unique within a group.  The range-partitioned rows,
-    with their in-partition totals, are checkpointed before the partition
-    offsets are derived from them: range bounds come from sampling, so the
-    assignment must be fixed once rather than recomputed per branch.
+    with their in-partition totals, are stored before the partition offsets
+    are derived from them: range bounds come from sampling, so the assignment
+    must be fixed once rather than recomputed per branch.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -40,7 +41,8 @@ def running_totals(
         "*",
         *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_local_{v}") for v in value_cols],
         *[F.sum(v).over(in_part).alias(f"_part_{v}") for v in value_cols],
-    ).checkpoint(eager=True)
+    )
+    local = materialize(local, "ranged-rows")
     part_totals = local.groupBy(*group_cols, "_part").agg(
         *[F.first(f"_part_{v}").alias(f"_part_{v}") for v in value_cols]
     )

@@ -12,6 +12,7 @@ from claimlens.operators.claims import diagnosis_slots
 from claimlens.operators.features import FEATURE_COLUMNS, study_fills
 from claimlens.plans.model_table import model_table
 from claimlens.sources import Warehouse
+from claimlens.session import materialize
 
 
 def approx_distinct_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,5 +77,5 @@ def approx_patients_per_code(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_feature_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each feature's AUC from quantile buckets: a bounded-error screen."""
     features = list(FEATURE_COLUMNS)
-    rows = ml.model_rows(model_table(spark, source_dir), features).checkpoint(eager=True)
+    rows = materialize(ml.model_rows(model_table(spark, source_dir), features), "model-rows")
     return approx.bucketed_feature_auc(rows, features)

@@ -1,9 +1,9 @@
 """Mortality models on the model table: folds, scores, AUC reports, feature ranks.
 
-The labelled, folded model rows are checkpointed once per job into the shared
-checkpoint folder, so the many fits and evaluations that follow read them
-without recomputing the feature pipeline, and a lost executor recovers them
-from storage rather than from the whole lineage.
+The labelled, folded model rows are written once per job as Parquet under the
+shared folder named by ``spark.checkpoint.dir``, so the many fits and
+evaluations that follow read them without recomputing the feature pipeline,
+and a lost executor recovers them from storage rather than from the lineage.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ from claimlens.operators.features import (
 )
 from claimlens.plans import diagnoses, drugs
 from claimlens.plans.model_table import model_table
+from claimlens.session import materialize
 
 FEATURES = list(FEATURE_COLUMNS)
 
 
 def folded_rows(table: DataFrame, features: list[str]) -> DataFrame:
-    """Labelled rows with their fold, stored in the checkpoint folder."""
-    return ml.stratified_folds(ml.model_rows(table, features)).checkpoint(eager=True)
+    """Labelled rows with their fold, stored under the shared work folder."""
+    return materialize(ml.stratified_folds(ml.model_rows(table, features)), "folded-rows")
 
 
 def _model_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def stratified_folds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def standardized_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every feature standardised to mean 0 and population variance 1 over all rows."""
-    rows = ml.model_rows(model_table(spark, source_dir), FEATURES).checkpoint(eager=True)
+    rows = materialize(ml.model_rows(model_table(spark, source_dir), FEATURES), "model-rows")
     return ml.standardized_long(rows, FEATURES)
 
 
@@ -127,5 +128,5 @@ def per_split_scaling_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_auc_screen(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact AUC of each feature alone as the mortality score, over all rows."""
-    rows = ml.model_rows(model_table(spark, source_dir), FEATURES).checkpoint(eager=True)
+    rows = materialize(ml.model_rows(model_table(spark, source_dir), FEATURES), "model-rows")
     return ml.feature_auc(rows, FEATURES)

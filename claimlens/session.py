@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar dates, adaptive execution (runtime
 # coalescing, skew-join splitting, broadcast of sides measured small), and the
@@ -66,3 +66,16 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused path under the work root for one run of one job."""
     return f"{work_root(spark)}/claimlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the work root and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes ``df`` in a
+    single job and stores it columnar; a lost executor re-reads the stored
+    files instead of recomputing the plan.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

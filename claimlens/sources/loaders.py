@@ -37,7 +37,7 @@ def _once(typed: DataFrame, name: str) -> DataFrame:
 
 def _code_array(slots) -> F.Column:
     """Slots in order as one array; a null or '' slot is a null element."""
-    return F.array(*[F.nullif(F.col(s), F.lit("")) for s in slots])
+    return F.expr("array(" + ", ".join(f"nullif(`{s}`, '')" for s in slots) + ")")
 
 
 BENEFICIARY_COLUMNS = (
