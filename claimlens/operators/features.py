@@ -225,7 +225,9 @@ def diagnosis_features(age_rows: DataFrame, setting: str) -> DataFrame:
     )
 
 
-def patient_grain_diagnosis_features(chapter_table: DataFrame, register: DataFrame, setting: str) -> DataFrame:
+def patient_grain_diagnosis_features(
+    chapter_table: DataFrame, register: DataFrame, setting: str
+) -> DataFrame:
     """One chapter profile per patient, placed in the half-year of the first claim."""
     rows = (
         chapter_table.where(F.col("setting") == setting)

@@ -231,7 +231,7 @@ def logistic(reg: float = LOGISTIC_L2) -> LogisticRegression:
     """L2-penalised logistic regression on the original feature scale."""
     return LogisticRegression(
         regParam=reg, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-        maxIter=1000, tol=1e-11, featuresCol="features", labelCol="label",
+        maxIter=1000, tol=1e-9, featuresCol="features", labelCol="label",
     )
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
 from claimlens.session import materialize
 
 
@@ -52,7 +53,10 @@ def running_totals(
     offsets = part_totals.select(
         *group_cols,
         "_part",
-        *[F.coalesce(F.sum(f"_part_{v}").over(earlier_parts), F.lit(0)).alias(f"_offset_{v}") for v in value_cols],
+        *[
+            F.coalesce(F.sum(f"_part_{v}").over(earlier_parts), F.lit(0)).alias(f"_offset_{v}")
+            for v in value_cols
+        ],
     )
     joined = local.join(F.broadcast(offsets), [*group_cols, "_part"])
     return joined.select(

@@ -11,8 +11,8 @@ from claimlens.operators import models as ml
 from claimlens.operators.claims import diagnosis_slots
 from claimlens.operators.features import FEATURE_COLUMNS, study_fills
 from claimlens.plans.model_table import model_table
-from claimlens.sources import Warehouse
 from claimlens.session import materialize
+from claimlens.sources import Warehouse
 
 
 def approx_distinct_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,9 +32,8 @@ def approx_patients_per_product(spark: SparkSession, source_dir: str) -> DataFra
     triples are counted exactly instead, spread over tasks by hash so the hot
     product is not gathered in one task.
     """
-    fills = study_fills(Warehouse(spark, source_dir).fills_for("patient_id", "fill_date", "product_id")).where(
-        filled("product_id")
-    )
+    fills = Warehouse(spark, source_dir).fills_for("patient_id", "fill_date", "product_id")
+    fills = study_fills(fills).where(filled("product_id"))
     return fills.groupBy("product_id", "period").agg(
         F.count(F.lit(1)).alias("n_fills"),
         F.count_distinct("patient_id").alias("approx_patients"),

@@ -48,7 +48,9 @@ def inpatient_model_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_model_table(Warehouse(spark, source_dir), "inpatient")
 
 
-def write_model_table(spark: SparkSession, source_dir: str, path: str, setting: str = "outpatient") -> DataFrame:
+def write_model_table(
+    spark: SparkSession, source_dir: str, path: str, setting: str = "outpatient"
+) -> DataFrame:
     """Write the model table as Parquet and return the stored table.
 
     The write replaces the whole output through Spark's commit protocol, so

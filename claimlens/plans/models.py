@@ -89,7 +89,10 @@ def mortality_model_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def model_report_by_feature_block(spark: SparkSession, source_dir: str) -> DataFrame:
     """The model comparison on the diagnosis block, the drug block and the full table."""
     blocks = {
-        "diagnosis": (diagnoses.outpatient_diagnosis_features(spark, source_dir), list(DIAGNOSIS_FEATURE_COLUMNS)),
+        "diagnosis": (
+            diagnoses.outpatient_diagnosis_features(spark, source_dir),
+            list(DIAGNOSIS_FEATURE_COLUMNS),
+        ),
         "drug": (drugs.drug_features(spark, source_dir), list(DRUG_FEATURE_COLUMNS)),
         "full": (model_table(spark, source_dir), FEATURES),
     }

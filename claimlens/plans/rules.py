@@ -31,7 +31,9 @@ def code_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets(spark, source_dir)
 
 
-def frequent_code_sets(spark: SparkSession, source_dir: str, min_support: float = SET_MIN_SUPPORT) -> DataFrame:
+def frequent_code_sets(
+    spark: SparkSession, source_dir: str, min_support: float = SET_MIN_SUPPORT
+) -> DataFrame:
     """Code sets contained in at least ``ceil(min_support * baskets)`` 2010 baskets."""
     return mining.frequent_itemsets(baskets(spark, source_dir), min_support)
 

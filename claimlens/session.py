@@ -2,7 +2,8 @@
 
 Jobs that write intermediate tables or streaming checkpoints put them under
 the folder named by ``spark.checkpoint.dir``.  On a cluster that setting must
-point at shared storage; the library never invents a machine-local folder.
+point at shared storage; only a local-mode session without the setting gets a
+temporary folder of its own.
 """
 
 from __future__ import annotations
@@ -51,10 +52,21 @@ def local_session(
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables, from ``spark.checkpoint.dir``."""
+    """The shared folder for intermediate tables, from ``spark.checkpoint.dir``.
+
+    When the setting is absent and the session runs in local mode (all tasks
+    on this machine), a fresh temporary folder is set as the checkpoint
+    folder; on a cluster the setting is required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="claimlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor "

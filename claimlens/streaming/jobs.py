@@ -59,7 +59,9 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _claim_stream(spark: SparkSession, inpatient_landing: str | None, outpatient_landing: str | None) -> DataFrame:
+def _claim_stream(
+    spark: SparkSession, inpatient_landing: str | None, outpatient_landing: str | None
+) -> DataFrame:
     """Typed claims of both settings in one shape; loaders' row-key de-dup is
     stateful here, so repeats across batches are dropped too."""
     parts = []
