@@ -33,11 +33,12 @@ from claimlens.operators import claims as claim_ops
 from claimlens.operators.features import DRUG_FEATURE_COLUMNS
 from claimlens.operators.mining import N_WINDOWS, WINDOW_MONTHS
 from claimlens.sources.layouts import RAW_LAYOUTS
+from claimlens.sources.layouts import ROW_KEYS
 from claimlens.sources.loaders import (
     CLAIM_COLUMNS,
     all_claims,
-    load_inpatient_claims,
-    load_outpatient_claims,
+    typed_inpatient_claims,
+    typed_outpatient_claims,
 )
 
 FILES_PER_TRIGGER = 1
@@ -53,6 +54,15 @@ def landing_stream(spark: SparkSession, landing_dir: str, table: str,
     )
 
 
+def new_rows(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    """Landed rows whose row key has not been seen before.
+
+    Streaming de-duplication keeps only the row key in its state, so a copy
+    that lands in the same batch or months later is dropped.
+    """
+    return landing_stream(spark, landing_dir, table).dropDuplicates(list(ROW_KEYS[table]))
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception():
@@ -62,14 +72,13 @@ def _run(query: StreamingQuery) -> None:
 def _claim_stream(
     spark: SparkSession, inpatient_landing: str | None, outpatient_landing: str | None
 ) -> DataFrame:
-    """Typed claims of both settings in one shape; loaders' row-key de-dup is
-    stateful here, so repeats across batches are dropped too."""
+    """Typed claims of both settings in one shape, each segment once."""
     parts = []
     if inpatient_landing:
-        inp = load_inpatient_claims(landing_stream(spark, inpatient_landing, "inpatient_claims"))
+        inp = typed_inpatient_claims(new_rows(spark, inpatient_landing, "inpatient_claims"))
         parts.append(inp)
     if outpatient_landing:
-        out = load_outpatient_claims(landing_stream(spark, outpatient_landing, "outpatient_claims"))
+        out = typed_outpatient_claims(new_rows(spark, outpatient_landing, "outpatient_claims"))
         parts.append(out)
     if len(parts) == 2:
         return all_claims(parts[0], parts[1])
@@ -102,7 +111,7 @@ def ingest_claims(spark: SparkSession, inpatient_landing: str, outpatient_landin
 def append_code_events(spark: SparkSession, inpatient_landing: str, output_dir: str,
                        checkpoint_dir: str) -> None:
     """Append the code events of each newly arrived inpatient segment."""
-    inpatient = load_inpatient_claims(landing_stream(spark, inpatient_landing, "inpatient_claims"))
+    inpatient = typed_inpatient_claims(new_rows(spark, inpatient_landing, "inpatient_claims"))
     _run(
         claim_ops.code_events(inpatient)
         .writeStream.format("parquet")
@@ -133,7 +142,7 @@ def maintain_code_baskets(spark: SparkSession, inpatient_landing: str, output_di
                           checkpoint_dir: str, year: int = 2010) -> None:
     """Keep each patient's sliding-window code sets of ``year`` up to date; a
     late claim updates every window its discharge month falls in."""
-    inpatient = load_inpatient_claims(landing_stream(spark, inpatient_landing, "inpatient_claims"))
+    inpatient = typed_inpatient_claims(new_rows(spark, inpatient_landing, "inpatient_claims"))
     events = claim_ops.code_events(inpatient).where(F.col("end_stamp").startswith(str(year)))
     m = F.substring("end_stamp", 5, 2).cast("int")
     windowed = events.select(
@@ -159,7 +168,7 @@ def maintain_drug_features(spark: SparkSession, fills_landing: str, register: Da
     ``max_lateness_days`` is given: then a fill whose arrival date is later
     than that many days after its fill date is ignored.
     """
-    raw = landing_stream(spark, fills_landing, "drug_events").dropDuplicates(["event_id"])
+    raw = new_rows(spark, fills_landing, "drug_events")
     fills = raw.withColumn("fill_date", valid_date("fill_date")).where(F.col("fill_date").isNotNull())
     if max_lateness_days is not None:
         fills = fills.where(utc_date("loaded_at") <= F.date_add("fill_date", max_lateness_days))
