@@ -355,23 +355,101 @@ def forest_importances(rows: DataFrame, features: list[str]) -> DataFrame:
     )
 
 
+def _newton_terms(rows: DataFrame, features: list[str], mean, std, w: np.ndarray):
+    """Summed loss, gradient and Hessian of the log loss at ``w`` (no penalty).
+
+    Each partition computes its share with numpy over Arrow batches; Spark
+    adds the shares position by position, so only (d + 1)^2 numbers come back.
+    """
+    d = len(features)
+    mean, std, w = [float(x) for x in mean], [float(x) for x in std], [float(x) for x in w]
+
+    def partial(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            z = (pdf[features].to_numpy(float) - np.array(mean)) / np.array(std)
+            z = np.c_[z, np.ones(len(z))]
+            y = pdf["died"].to_numpy(float)
+            eta = z @ np.array(w)
+            prob = 1.0 / (1.0 + np.exp(-eta))
+            loss = float(np.sum(np.logaddexp(0.0, eta) - y * eta))
+            grad = z.T @ (prob - y)
+            hess = (z.T * (prob * (1.0 - prob))) @ z
+            yield pd.DataFrame({"v": [np.r_[loss, grad, hess.ravel()].tolist()]})
+
+    schema = "v array<double>"
+    parts = rows.select("died", *features).mapInPandas(partial, schema)
+    sums = (
+        parts.select(F.posexplode("v").alias("i", "x"))
+        .groupBy("i")
+        .agg(F.sum("x").alias("x"))
+        .collect()
+    )
+    v = np.zeros(1 + (d + 1) + (d + 1) ** 2)
+    for r in sums:
+        v[r["i"]] = r["x"]
+    return v[0], v[1 : d + 2], v[d + 2 :].reshape(d + 1, d + 1)
+
+
+def newton_logistic(rows: DataFrame, features: list[str], l2: float, stats: Moments | None = None,
+                    max_iter: int = 100, tol: float = 1e-9) -> np.ndarray:
+    """Weights (original feature scale) minimising the summed log loss plus
+    ``l2 / 2 * |w|^2``, intercept unpenalised: damped Newton steps, each step
+    one distributed pass.  Features are centred and scaled inside for
+    conditioning; a constant feature gets weight 0.
+    """
+    stats = stats or block_moments(rows.withColumn("_all", F.lit(1)), features, ["_all"])[(1,)]
+    mean, std = scaling(stats)
+    live = [i for i, s in enumerate(std) if s > 0]
+    names = [features[i] for i in live]
+    m, s = mean[live], std[live]
+    penalty = np.r_[l2 / s**2, 0.0]
+
+    def objective(loss, w):
+        return loss + 0.5 * float(np.sum(penalty * w * w))
+
+    w = np.zeros(len(live) + 1)
+    loss, grad, hess = _newton_terms(rows, names, m, s, w)
+    for _ in range(max_iter):
+        g = grad + penalty * w
+        step = np.linalg.solve(hess + np.diag(penalty), g)
+        current = objective(loss, w)
+        t = 1.0
+        while True:
+            trial = w - t * step
+            t_loss, t_grad, t_hess = _newton_terms(rows, names, m, s, trial)
+            if objective(t_loss, trial) <= current + 1e-4 * t * float(g @ -step) or t < 1e-6:
+                break
+            t *= 0.5
+        w, loss, grad, hess = trial, t_loss, t_grad, t_hess
+        if np.max(np.abs(t * step)) < tol:
+            break
+    weights = np.zeros(len(features))
+    for slot, i in enumerate(live):
+        weights[i] = w[slot] / std[i]
+    return weights
+
+
 def recursive_feature_elimination(rows: DataFrame, features: list[str], keep: int = 10) -> DataFrame:
     """Drop the feature with the smallest absolute logistic weight until ``keep``
-    remain; ties drop the later column.  The penalty is 1/2 |w|^2 on the summed
-    log loss, i.e. 1/n on the mean loss."""
-    data = rows.select("died", *features).withColumn("label", F.col("died").cast("double")).persist()
+    remain; ties drop the later column.  Each fit minimises the summed log loss
+    plus 1/2 |w|^2 (intercept unpenalised) on all rows, unscaled."""
+    data = rows.select("died", *features).persist()
     try:
-        n = data.count()
-        remaining = list(features)
+        stats = block_moments(data.withColumn("_all", F.lit(1)), features, ["_all"])[(1,)]
+        remaining = list(range(len(features)))
         removed = []
         while len(remaining) > keep:
-            vec = data.select("label", array_to_vector(F.array(*remaining)).alias("features"))
-            weights = logistic(1.0 / n).fit(vec).coefficients.toArray()
+            sub = Moments(stats.n, stats.mean[remaining], stats.m2[remaining])
+            names = [features[i] for i in remaining]
+            weights = newton_logistic(data, names, 1.0, sub)
             weakest = min(range(len(remaining)), key=lambda i: (abs(weights[i]), -i))
-            removed.append(remaining.pop(weakest))
+            removed.append(features[remaining.pop(weakest)])
     finally:
         data.unpersist()
-    ranks = {f: 1 for f in remaining}
+    ranks = {features[i]: 1 for i in remaining}
     for position, f in enumerate(reversed(removed)):
         ranks[f] = position + 2
     spark = rows.sparkSession

@@ -115,3 +115,19 @@ def test_importances_sum_to_one(spark):
     rows, _, _ = synthetic(spark)
     total = sum(r.importance for r in ml.forest_importances(rows, ["x1", "x2", "x3"]).collect())
     assert total == pytest.approx(1.0)
+
+
+def test_newton_logistic_matches_direct_solution(spark):
+    rows, X, y = synthetic(spark)
+    w = ml.newton_logistic(rows, ["x1", "x2", "x3"], 1.0)
+    pdf = rows.toPandas().sort_values("patient_id")
+    order = pdf.patient_id.str[1:].astype(int).to_numpy()
+    Xs, ys = X[order], y[order]
+    mu, sd = Xs.mean(0), Xs.std(0)
+    Z = np.c_[(Xs - mu) / sd, np.ones(len(Xs))]
+    pen = np.r_[1.0 / sd**2, 0.0]
+    v = np.zeros(4)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-Z @ v))
+        v -= np.linalg.solve((Z.T * (p * (1 - p))) @ Z + np.diag(pen), Z.T @ (p - ys) + pen * v)
+    assert np.allclose(w, v[:3] / sd, rtol=1e-6, atol=1e-9)
