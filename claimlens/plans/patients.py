@@ -22,11 +22,16 @@ def patient_period_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 def unknown_patient_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patients found in claims or fills with no beneficiary row, with row counts."""
     wh = Warehouse(spark, source_dir)
+
+    def once(table: str, key: list[str]) -> DataFrame:
+        # Copies share their row key, so the key and the patient identify a row.
+        return wh.raw(table).select("patient_id", *key).distinct()
+
     return patients.unknown_patient_rows(
         {
-            "inpatient": wh.raw("inpatient_claims").dropDuplicates(["claim_id", "segment"]),
-            "outpatient": wh.raw("outpatient_claims").dropDuplicates(["claim_id", "segment"]),
-            "drug": wh.raw("drug_events").dropDuplicates(["event_id"]),
+            "inpatient": once("inpatient_claims", ["claim_id", "segment"]),
+            "outpatient": once("outpatient_claims", ["claim_id", "segment"]),
+            "drug": once("drug_events", ["event_id"]),
         },
         wh.raw("beneficiary_summary"),
     )
