@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.operators import patients, quality
 from claimlens.sources import (
@@ -68,10 +69,13 @@ def input_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late claims and fills reach the landing area, per table and service month."""
     wh = Warehouse(spark, source_dir)
+    claims = wh.claims_for("end_date", "loaded_at")
     delays = (
-        quality.arrival_delays(wh.inpatient, "inpatient_claims", "end_date")
-        .unionByName(quality.arrival_delays(wh.outpatient, "outpatient_claims", "end_date"))
-        .unionByName(quality.arrival_delays(wh.fills, "drug_events", "fill_date"))
+        quality.arrival_delays(claims.where(F.col("setting") == "inpatient"), "inpatient_claims", "end_date")
+        .unionByName(
+            quality.arrival_delays(claims.where(F.col("setting") == "outpatient"), "outpatient_claims", "end_date")
+        )
+        .unionByName(quality.arrival_delays(wh.fills_for("fill_date", "loaded_at"), "drug_events", "fill_date"))
     )
     return quality.late_arrival_report(delays)
 
