@@ -8,6 +8,7 @@ temporary folder of its own.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,7 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
         import tempfile
 
         root = tempfile.mkdtemp(prefix="claimlens-")
