@@ -104,7 +104,8 @@ def near_duplicates(
     groups = distinct.join(linked, "simhash", "left").select(
         "simhash", F.coalesce("group_first", "first_id").alias("component_id")
     )
-    return prints.join(groups, "simhash").select(id_col, "simhash", "component_id")
+    # Stored, so that Spark sees both sides as plain shuffles and can split a fingerprint that many documents share.
+    return prints.join(materialize(groups, "groups"), "simhash").select(id_col, "simhash", "component_id")
 
 
 @dataclass
