@@ -126,7 +126,9 @@ def _head(first: str, fields: dict) -> bytes:
 # ---------------------------------------------------------------- reading
 
 
-def read_packages(packages: DataFrame, payloads: bool = True, range_bytes: int = 4 << 20) -> DataFrame:
+def read_packages(
+    packages: DataFrame, payloads: bool = True, range_bytes: int = 4 << 20, ranges_per_task: int = 4
+) -> DataFrame:
     """All WARC records of the packages in column ``path``.
 
     ``payload_digest`` and ``payload_bytes`` are those of the full payload,
@@ -161,9 +163,11 @@ def read_packages(packages: DataFrame, payloads: bool = True, range_bytes: int =
                     if held:
                         yield _records(held)
 
-    ranges = packages.select("path").mapInArrow(located, "path string, start bigint, length bigint")
-    # Many ranges of one package are dealt to all tasks.
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD_TYPE)
+    found = packages.select("path").mapInArrow(located, "path string, start bigint, length bigint")
+    ranges = materialize(found, "record-ranges")
+    # The rows are tiny but what they stand for is not, so their number sets the number of tasks.
+    tasks = max(1, -(-ranges.count() // ranges_per_task))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, RECORD_TYPE)
 
 
 _RECORD_SCHEMA = pa.schema(

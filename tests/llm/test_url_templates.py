@@ -31,11 +31,11 @@ def test_longest_rule_wins(spark):
 
 
 def test_segments_without_labels_are_judged_apart(spark):
-    """Rules decide half of each part of the site; nothing says what the other half is like."""
+    """Rules decide all labelled URLs of each part alike; of the segment 1 they say nothing."""
     urls = [f"http://site.org/{part}/{k % 2}/{k}" for part in ("ads", "news") for k in range(200)]
     rules = [Rule("block", "site.org", "/ads/0/"), Rule("allow", "site.org", "/news/0/")]
     rows = judged(spark, urls, rules)
-    assert {row.template for row in rows} == {f"/{part}/{k}/*/" for part in ("ads", "news") for k in (0, 1)}
+    assert {row.template for row in rows} == {f"/{part}/{k}/*/" for part in ("ads", "news") for k in ("*", 1)}
     assert {(row.path[:6], row.verdict) for row in rows if row.rule is None} == {("/ads/1", "allow"), ("/news/", "allow")}
 
 
