@@ -100,9 +100,10 @@ def judge(
         rows = rows.join(named, ["host", "template", "segment"], "left").withColumn(
             "template", F.concat_ws("/", "template", next_part)
         ).drop("named", "segment")
-    templates = rows.groupBy("host", "template").agg(*labels)
     purity = (F.col("n_blocked") + strength / 2) / (F.col("n_labelled") + strength)
-    judged = rows.join(templates.select("host", "template", purity.alias("purity")), ["host", "template"])
+    counts = rows.groupBy("host", "template").agg(*labels)
+    templates = materialize(counts.select("host", "template", purity.alias("purity")), "templates")
+    judged = rows.join(templates, ["host", "template"])
     learnt = F.when(F.col("purity") >= reject_from, "block").otherwise("allow")
     return judged.select(
         id_col, "host", "path", "ruling.rule", F.coalesce("ruling.verdict", learnt).alias("verdict"), "template", "purity"
