@@ -9,9 +9,12 @@ stopped job restarted on the same folder neither loses nor repeats rows.
 * Append-only results (typed claims, code events) go to Spark's file sink,
   which commits each batch exactly once.
 * Aggregated results (drug features, monthly counts, baskets) are kept in the
-  state store; after each batch the complete, labelled result is written over
-  the previous one with ``foreachBatch``.  Rewriting a batch's output is
-  idempotent, so a batch replayed after a failure gives the same table.
+  state store; each batch appends the new version of the rows that it changed,
+  and ``incremental.read_table`` gives the latest version of each key.  A batch
+  replayed after a failure appends the same rows under the same version.
+
+All jobs take ``files_per_trigger``, which bounds the files of one batch; by
+default a batch takes all that has landed.
 """
 
 from __future__ import annotations
@@ -35,32 +38,30 @@ from claimlens.operators.mining import N_WINDOWS, WINDOW_MONTHS
 from claimlens.sources.layouts import RAW_LAYOUTS
 from claimlens.sources.layouts import ROW_KEYS
 from claimlens.sources.loaders import (
-    CLAIM_COLUMNS,
     all_claims,
     typed_inpatient_claims,
     typed_outpatient_claims,
 )
-
-FILES_PER_TRIGGER = 1
+from claimlens.streaming.incremental import append_version
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, table: str,
-                   files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+                   files_per_trigger: int | None = None) -> DataFrame:
     """Raw rows of ``table`` as they land, read with the declared layout."""
-    return (
-        spark.readStream.schema(RAW_LAYOUTS[table])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.schema(RAW_LAYOUTS[table])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
-def new_rows(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+def new_rows(spark: SparkSession, landing_dir: str, table: str,
+             files_per_trigger: int | None = None) -> DataFrame:
     """Landed rows whose row key has not been seen before.
 
     Streaming de-duplication keeps only the row key in its state, so a copy
     that lands in the same batch or months later is dropped.
     """
-    return landing_stream(spark, landing_dir, table).dropDuplicates(list(ROW_KEYS[table]))
+    return landing_stream(spark, landing_dir, table, files_per_trigger).dropDuplicates(list(ROW_KEYS[table]))
 
 
 def _run(query: StreamingQuery) -> None:
@@ -70,32 +71,19 @@ def _run(query: StreamingQuery) -> None:
 
 
 def _claim_stream(
-    spark: SparkSession, inpatient_landing: str | None, outpatient_landing: str | None
+    spark: SparkSession, inpatient_landing: str, outpatient_landing: str, files_per_trigger: int | None
 ) -> DataFrame:
     """Typed claims of both settings in one shape, each segment once."""
-    parts = []
-    if inpatient_landing:
-        inp = typed_inpatient_claims(new_rows(spark, inpatient_landing, "inpatient_claims"))
-        parts.append(inp)
-    if outpatient_landing:
-        out = typed_outpatient_claims(new_rows(spark, outpatient_landing, "outpatient_claims"))
-        parts.append(out)
-    if len(parts) == 2:
-        return all_claims(parts[0], parts[1])
-    only = parts[0]
-    setting = "inpatient" if inpatient_landing else "outpatient"
-    if setting == "outpatient":
-        only = only.withColumn("admission_date", F.lit(None).cast("date")).withColumn(
-            "discharge_date", F.lit(None).cast("date")
-        )
-    return only.withColumn("setting", F.lit(setting)).select(*CLAIM_COLUMNS)
+    inpatient = new_rows(spark, inpatient_landing, "inpatient_claims", files_per_trigger)
+    outpatient = new_rows(spark, outpatient_landing, "outpatient_claims", files_per_trigger)
+    return all_claims(typed_inpatient_claims(inpatient), typed_outpatient_claims(outpatient))
 
 
 def ingest_claims(spark: SparkSession, inpatient_landing: str, outpatient_landing: str,
-                  output_dir: str, checkpoint_dir: str) -> None:
+                  output_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None) -> None:
     """Append arriving claim segments of both settings to one typed table,
     exactly once; runs until the landed files are consumed."""
-    claims = _claim_stream(spark, inpatient_landing, outpatient_landing).select(
+    claims = _claim_stream(spark, inpatient_landing, outpatient_landing, files_per_trigger).select(
         "setting", "claim_id", "segment", "patient_id", "end_date", "attending_npi",
         "diagnoses", "procedures", "loaded_at",
     )
@@ -109,9 +97,9 @@ def ingest_claims(spark: SparkSession, inpatient_landing: str, outpatient_landin
 
 
 def append_code_events(spark: SparkSession, inpatient_landing: str, output_dir: str,
-                       checkpoint_dir: str) -> None:
+                       checkpoint_dir: str, files_per_trigger: int | None = None) -> None:
     """Append the code events of each newly arrived inpatient segment."""
-    inpatient = typed_inpatient_claims(new_rows(spark, inpatient_landing, "inpatient_claims"))
+    inpatient = typed_inpatient_claims(new_rows(spark, inpatient_landing, "inpatient_claims", files_per_trigger))
     _run(
         claim_ops.code_events(inpatient)
         .writeStream.format("parquet")
@@ -122,15 +110,14 @@ def append_code_events(spark: SparkSession, inpatient_landing: str, output_dir:
     )
 
 
-def _rewrite_each_batch(result: DataFrame, output_dir: str, checkpoint_dir: str, finish=None) -> None:
-    """Keep the aggregated result in state; after each batch write it whole."""
+def _append_changes(result: DataFrame, output_dir: str, checkpoint_dir: str, finish) -> None:
+    """Keep the aggregated result in state; each batch appends the rows that it changed."""
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(output_dir)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_version(finish(batch), output_dir, batch_id + 1)
 
     _run(
-        result.writeStream.outputMode("complete")
+        result.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -139,10 +126,10 @@ def _rewrite_each_batch(result: DataFrame, output_dir: str, checkpoint_dir: str,
 
 
 def maintain_code_baskets(spark: SparkSession, inpatient_landing: str, output_dir: str,
-                          checkpoint_dir: str, year: int = 2010) -> None:
+                          checkpoint_dir: str, year: int = 2010, files_per_trigger: int | None = None) -> None:
     """Keep each patient's sliding-window code sets of ``year`` up to date; a
     late claim updates every window its discharge month falls in."""
-    inpatient = typed_inpatient_claims(new_rows(spark, inpatient_landing, "inpatient_claims"))
+    inpatient = typed_inpatient_claims(new_rows(spark, inpatient_landing, "inpatient_claims", files_per_trigger))
     events = claim_ops.code_events(inpatient).where(F.col("end_stamp").startswith(str(year)))
     m = F.substring("end_stamp", 5, 2).cast("int")
     windowed = events.select(
@@ -153,7 +140,7 @@ def maintain_code_baskets(spark: SparkSession, inpatient_landing: str, output_di
         ).alias("window"),
     )
     baskets = windowed.groupBy("patient_id", "window").agg(F.collect_set("code").alias("items"))
-    _rewrite_each_batch(
+    _append_changes(
         baskets, output_dir, checkpoint_dir,
         lambda b: b.select("patient_id", "window", F.array_sort("items").alias("items")),
     )
@@ -161,14 +148,15 @@ def maintain_code_baskets(spark: SparkSession, inpatient_landing: str, output_di
 
 def maintain_drug_features(spark: SparkSession, fills_landing: str, register: DataFrame,
                            output_dir: str, checkpoint_dir: str,
-                           max_lateness_days: int | None = None) -> None:
+                           max_lateness_days: int | None = None,
+                           files_per_trigger: int | None = None) -> None:
     """Keep labelled half-year drug features up to date as fills arrive.
 
     Late fills update their own half-year however late they are, unless
     ``max_lateness_days`` is given: then a fill whose arrival date is later
     than that many days after its fill date is ignored.
     """
-    raw = new_rows(spark, fills_landing, "drug_events")
+    raw = new_rows(spark, fills_landing, "drug_events", files_per_trigger)
     fills = raw.withColumn("fill_date", valid_date("fill_date")).where(F.col("fill_date").isNotNull())
     if max_lateness_days is not None:
         fills = fills.where(utc_date("loaded_at") <= F.date_add("fill_date", max_lateness_days))
@@ -194,13 +182,14 @@ def maintain_drug_features(spark: SparkSession, fills_landing: str, register: Da
                     horizon_label("period", "death_period").alias("died"))
         )
 
-    _rewrite_each_batch(per_period, output_dir, checkpoint_dir, finish)
+    _append_changes(per_period, output_dir, checkpoint_dir, finish)
 
 
 def maintain_monthly_counts(spark: SparkSession, inpatient_landing: str, outpatient_landing: str,
-                            register: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+                            register: DataFrame, output_dir: str, checkpoint_dir: str,
+                            files_per_trigger: int | None = None) -> None:
     """Keep per patient-month claim counts by setting up to date, with death date."""
-    claims = _claim_stream(spark, inpatient_landing, outpatient_landing)
+    claims = _claim_stream(spark, inpatient_landing, outpatient_landing, files_per_trigger)
     monthly = (
         claims.withColumn("month", year_month("end_date"))
         .where(F.col("month").isNotNull())
@@ -219,4 +208,4 @@ def maintain_monthly_counts(spark: SparkSession, inpatient_landing: str, outpati
             "death_date",
         )
 
-    _rewrite_each_batch(monthly, output_dir, checkpoint_dir, finish)
+    _append_changes(monthly, output_dir, checkpoint_dir, finish)

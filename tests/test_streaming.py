@@ -6,6 +6,7 @@ import tempfile
 from claimlens.operators.features import drug_features
 from claimlens.sources import Warehouse
 from claimlens.streaming import jobs
+from claimlens.streaming.incremental import read_table
 from tests.compare import diff_rows, spark_rows
 from tests.hand_tables import write_hand_tables
 
@@ -21,7 +22,7 @@ def test_drug_feature_stream_restart_and_late_repeat(spark):
     for part, name in ((first, "a"), (second, "b")):
         part.coalesce(1).write.parquet(f"{landing}/arrival={name}")
         jobs.maintain_drug_features(spark, landing, wh.register, out, ckpt)
-    got = spark.read.parquet(out)
+    got = read_table(spark, out, ["patient_id", "period"])
     expected = drug_features(wh.fills, wh.register)
     assert diff_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected)) == ""
 
