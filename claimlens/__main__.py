@@ -30,6 +30,7 @@ def main(argv=None) -> None:
     run.add_argument("--source", required=True, help="folder holding the raw tables")
     run.add_argument("--out", help="output path")
     run.add_argument("--export", action="store_true", help="write the job's text export")
+    run.add_argument("--target", help="target code category, for the jobs on target rules")
     run.add_argument("--checkpoint-dir", help="shared folder for intermediate tables")
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -44,12 +45,17 @@ def main(argv=None) -> None:
     spark = builder.getOrCreate()
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    options = {}
+    if args.target:
+        if not args.job.startswith("target_code_"):
+            parser.error("--target goes with the jobs target_code_...")
+        options["target"] = args.target
     if args.export:
         if args.job not in EXPORTS or not args.out:
             parser.error("--export needs --out and a job with a text export: " + ", ".join(sorted(EXPORTS)))
-        EXPORTS[args.job](spark, args.source, args.out)
+        EXPORTS[args.job](spark, args.source, args.out, **options)
         return
-    result = JOBS[args.job](spark, args.source)
+    result = JOBS[args.job](spark, args.source, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -121,6 +121,32 @@ def diagnosis_code_catalog(claims: DataFrame) -> DataFrame:
     )
 
 
+def code_successions(claims: DataFrame, max_months: int = 5) -> DataFrame:
+    """Pairs of categories of which patients get the second 1 to ``max_months`` months after the first.
+
+    Counts each patient's first month of every category, so a pair's work is
+    bounded by the categories of a patient, however many claims there are.
+    """
+    dated = claims.where(F.col("end_date").isNotNull()).select(
+        "patient_id",
+        (F.year("end_date") * 12 + F.month("end_date")).alias("month"),
+        F.explode("diagnoses").alias("code"),
+    )
+    firsts = (
+        dated.where(filled("code"))
+        .groupBy("patient_id", category("code").alias("category"))
+        .agg(F.min("month").alias("month"))
+    )
+    earlier = firsts.select("patient_id", F.col("category").alias("earlier"), F.col("month").alias("since"))
+    later = firsts.select("patient_id", F.col("category").alias("later"), "month")
+    pairs = earlier.join(later, "patient_id").where((F.col("month") - F.col("since")).between(1, max_months))
+    counts = pairs.groupBy("earlier", "later").agg(F.count(F.lit(1)).alias("n_patients"))
+    totals = firsts.groupBy(F.col("category").alias("earlier")).agg(F.count(F.lit(1)).alias("n_earlier"))
+    return counts.join(totals, "earlier").select(
+        "earlier", "later", "n_patients", "n_earlier", (F.col("n_patients") / F.col("n_earlier")).alias("confidence")
+    )
+
+
 def code_events(inpatient: DataFrame) -> DataFrame:
     """One event per filled code slot of an inpatient claim segment.
 

@@ -120,6 +120,33 @@ def provider_period_counts(provider_months: DataFrame) -> DataFrame:
     )
 
 
+def provider_specialty_counts(claims: DataFrame, register: DataFrame, providers: DataFrame) -> DataFrame:
+    """The half-year provider contacts split by specialty of the attending provider.
+
+    Contacts are counted per provider before they meet the provider list; a
+    provider that is missing there, or has no specialty, is ``unknown``.
+    """
+    months = provider_month_table(claims, register).select("patient_id", "month")
+    contacts = (
+        dated_claims(claims)
+        .groupBy("patient_id", "month", "attending_npi")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(months, ["patient_id", "month"])
+        .withColumn("period", half_year_period("month"))
+        .where(in_study_period("period"))
+        .groupBy("patient_id", "period", "attending_npi")
+        .agg(F.sum("n").alias("n"))
+    )
+    named = providers.groupBy(F.col("npi").alias("attending_npi")).agg(
+        F.max(F.when(filled("specialty"), F.col("specialty"))).alias("specialty")
+    )
+    return (
+        contacts.join(named, "attending_npi", "left")
+        .groupBy("patient_id", "period", F.coalesce("specialty", F.lit("unknown")).alias("specialty"))
+        .agg(F.sum("n").alias("n_contacts"))
+    )
+
+
 def provider_load_by_period(claims: DataFrame) -> DataFrame:
     """Claim segments and distinct patients per attending provider and half-year."""
     return (

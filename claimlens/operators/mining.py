@@ -12,6 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.session import materialize
+
 WINDOW_MONTHS = 6
 N_WINDOWS = 12 - WINDOW_MONTHS + 1  # windows Jan-Jun ... Jul-Dec of one year
 
@@ -80,14 +82,14 @@ def association_rules(baskets: DataFrame, min_support: float, min_confidence: fl
 
 
 def _basket_counts(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Number of baskets containing each candidate set, counted exactly.
+    """Number of baskets containing each candidate set; ``baskets`` are (items, n).
 
     Each candidate is paired only with the baskets holding its least frequent
     item (its anchor), and containment is checked there.  The work is the sum
     of the anchors' basket counts, never baskets times candidates.
     """
-    by_item = baskets.select(F.explode("items").alias("item"), "items")
-    item_freq = by_item.groupBy("item").agg(F.count(F.lit(1)).alias("item_freq"))
+    by_item = baskets.select(F.explode("items").alias("item"), "items", "n")
+    item_freq = by_item.groupBy("item").agg(F.sum("n").alias("item_freq"))
     anchors = (
         candidates.select("antecedent", F.explode("antecedent").alias("item"))
         .join(item_freq, "item")
@@ -98,7 +100,7 @@ def _basket_counts(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
         anchors.join(by_item.withColumnRenamed("items", "basket"), "item")
         .where(F.size(F.array_except("antecedent", "basket")) == 0)
         .groupBy("antecedent")
-        .agg(F.count(F.lit(1)).alias("antecedent_freq"))
+        .agg(F.sum("n").alias("antecedent_freq"))
     )
 
 
@@ -117,10 +119,12 @@ def target_rules(
     as mining every basket, while never enumerating sets that cannot reach the
     target -- at low support those are astronomically many.
     """
-    n_baskets = baskets.count()
+    # Stored once, equal baskets as one row with their number.
+    baskets = materialize(baskets.groupBy("items").agg(F.count(F.lit(1)).alias("n")), "baskets")
+    n_baskets = baskets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     threshold = min_count(min_support, n_baskets)
     conditional = baskets.where(F.array_contains("items", target)).select(
-        F.array_remove("items", target).alias("items")
+        F.array_remove("items", target).alias("items"), F.explode(F.expr("sequence(1L, n)"))
     )
     n_conditional = conditional.count()
     spark = baskets.sparkSession
@@ -148,6 +152,24 @@ def target_rules(
     )
 
 
+def rule_candidates(baskets: DataFrame, rules: DataFrame, target: str, window: int = N_WINDOWS) -> DataFrame:
+    """Patients without the target whose basket of ``window`` fits a rule, with the best rule.
+
+    The best rule has the highest confidence, then the fewest codes, then the
+    first codes.  A rule meets only the baskets that hold its first code.
+    """
+    with_target = baskets.where(F.array_contains("items", target)).select("patient_id").distinct()
+    open_baskets = baskets.where(F.col("window") == window).join(with_target, "patient_id", "left_anti")
+    by_code = open_baskets.select("patient_id", "items", F.explode("items").alias("code"))
+    fitting = by_code.join(rules.withColumn("code", F.get("antecedent", F.lit(0))), "code").where(
+        F.size(F.array_except("antecedent", "items")) == 0
+    )
+    best = F.min(F.struct((-F.col("confidence")).alias("low"), F.size("antecedent").alias("n"), "antecedent"))
+    return fitting.groupBy("patient_id").agg(best.alias("best")).select(
+        "patient_id", "best.antecedent", (-F.col("best.low")).alias("confidence")
+    )
+
+
 def order_rules(rules: DataFrame) -> DataFrame:
     """Highest confidence first, ties by antecedent text, for export."""
     return rules.orderBy(F.desc("confidence"), F.array_join("antecedent", ","))

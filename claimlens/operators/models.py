@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,14 +58,30 @@ def stratified_folds(rows: DataFrame, k: int = N_FOLDS) -> DataFrame:
     """Adds ``fold``: within each label, rows in (patient_id, period) order cut
     into k contiguous near-equal blocks, without shuffling."""
     ranked = rank_in_group(rows, ["died"], list(KEYS))
-    sizes = rows.groupBy("died").agg(F.count(F.lit(1)).alias("_n"))
+    return _fold_by_rank(ranked, "died", k)
+
+
+def _fold_by_rank(ranked: DataFrame, group_col: str, k: int) -> DataFrame:
+    """Replaces ``rank`` by ``fold``; the group sizes come from the stored ranked rows."""
+    sizes = ranked.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        ranked.join(F.broadcast(sizes), "died")
+        ranked.join(F.broadcast(sizes), group_col)
         .withColumn("fold", fold_of_rank(F.col("rank"), F.col("_n"), k))
         .drop("rank", "_n")
     )
 
 
+def patient_folds(rows: DataFrame, k: int = N_FOLDS) -> DataFrame:
+    """(patient, period, died, fold) with all rows of a patient in one fold.
+
+    A patient's class is 1 if any row has ``died`` 1; within each class the
+    patients in id order are cut into k contiguous near-equal blocks.
+    """
+    patients = rows.groupBy("patient_id").agg(F.max("died").alias("class"))
+    folds = _fold_by_rank(rank_in_group(patients, ["class"], ["patient_id"]), "class", k)
+    return rows.join(folds, "patient_id").select(*KEYS, "died", "fold")
+
+
 # -- moments --------------------------------------------------------------------------
 
 
@@ -242,18 +261,25 @@ def forest() -> RandomForestClassifier:
     )
 
 
+def fit_converged(estimator, rows: DataFrame):
+    """The fitted model; an iterative fit that stops at its limit is an error."""
+    model = estimator.fit(rows)
+    if isinstance(estimator, LogisticRegression) and model.summary.totalIterations >= estimator.getMaxIter():
+        raise RuntimeError(f"the logistic fit did not converge in {estimator.getMaxIter()} iterations")
+    return model
+
+
 def fitted_scores(rows: DataFrame, features: list[str], estimator_factory, scaled: bool = False,
-                  test_scaling: str = "train", stats: dict[int, FoldStats] | None = None,
-                  keep_models: dict | None = None) -> DataFrame:
-    """Per fold, fit on the other folds and score the fold's rows.
+                  test_scaling: str = "train", stats: dict[int, FoldStats] | None = None) -> DataFrame:
+    """Per fold, fit on the other folds and score the fold's rows; the fits run side by side.
 
     With ``scaled`` the features are standardised with the training rows'
     statistics; ``test_scaling='own'`` scales the test fold with its own.
     """
     if scaled:
         stats = stats or fold_stats(rows, features)
-    parts = []
-    for f in range(1, N_FOLDS + 1):
+
+    def scored(f: int) -> DataFrame:
         train, test = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
         if scaled:
             mean, std = scaling(stats[f].train)
@@ -263,14 +289,13 @@ def fitted_scores(rows: DataFrame, features: list[str], estimator_factory, scale
         else:
             train_v = _vectorised(train, [F.col(c) for c in features])
             test_v = _vectorised(test, [F.col(c) for c in features])
-        model = estimator_factory().fit(train_v)
-        if keep_models is not None:
-            keep_models[f] = model
-        parts.append(
-            model.transform(test_v).select(
-                *KEYS, "fold", "died", vector_to_array("probability")[1].alias("score")
-            )
+        model = fit_converged(estimator_factory(), train_v)
+        return model.transform(test_v).select(
+            *KEYS, "fold", "died", vector_to_array("probability")[1].alias("score")
         )
+
+    with ThreadPool(N_FOLDS) as pool:
+        parts = pool.map(scored, range(1, N_FOLDS + 1))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -345,6 +370,25 @@ def feature_auc(rows: DataFrame, features: list[str]) -> DataFrame:
     return auc.select("feature", "auc", (F.col("n_positive") + F.col("n_negative")).alias("n_rows"))
 
 
+def risk_pipeline(train: DataFrame, features: list[str]) -> PipelineModel | None:
+    """Scaling by the training rows' mean and deviation and a logistic model, as one pipeline.
+
+    None unless the rows hold both classes.
+    """
+    stats = block_moments(train, features, ["died"])
+    if len(stats) < 2:
+        return None
+    mean, std = scaling(Moments.combine(list(stats.values())))
+    scaled = [
+        f"(`{f}` - {float(m)!r}D) / {float(s)!r}D AS `scaled_{f}`" if s > 0 else f"0D AS `scaled_{f}`"
+        for f, m, s in zip(features, mean, std)
+    ]
+    scale = SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")
+    assemble = VectorAssembler(inputCols=[f"scaled_{f}" for f in features], outputCol="features")
+    ready = assemble.transform(scale.transform(train)).withColumn("label", F.col("died").cast("double"))
+    return PipelineModel([scale, assemble, fit_converged(logistic(), ready)])
+
+
 def forest_importances(rows: DataFrame, features: list[str]) -> DataFrame:
     """Feature importances of the forest trained for the last fold."""
     train = _vectorised(rows.where(F.col("fold") != N_FOLDS), [F.col(c) for c in features])
@@ -426,6 +470,8 @@ def newton_logistic(rows: DataFrame, features: list[str], l2: float, stats: Mome
         w, loss, grad, hess = trial, t_loss, t_grad, t_hess
         if np.max(np.abs(t * step)) < tol:
             break
+    else:
+        raise RuntimeError(f"the logistic fit did not converge in {max_iter} steps")
     weights = np.zeros(len(features))
     for slot, i in enumerate(live):
         weights[i] = w[slot] / std[i]

@@ -11,7 +11,7 @@ their partition assignment and cuts the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.session import materialize
@@ -72,6 +72,12 @@ def rank_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str]) -
     return ranked.withColumn("rank", F.col("_one_before") + 1).drop("_one", "_one_before")
 
 
+def share_of_pairs(wins: str, positives: str, negatives: str) -> Column:
+    """Wins per (positive, negative) pair, null without pairs; the number of pairs may exceed a long."""
+    pairs = F.col(positives).cast("double") * F.col(negatives)
+    return F.when(pairs > 0, F.col(wins) / pairs).cast("double")
+
+
 def pair_auc(df: DataFrame, group_cols: list[str], score_col: str, label_col: str) -> DataFrame:
     """Exact ROC AUC per group: the share of (label 1, label 0) pairs where the
     positive row scores higher, a tie counting one half.
@@ -93,9 +99,7 @@ def pair_auc(df: DataFrame, group_cols: list[str], score_col: str, label_col: st
         )
         .select(
             *group_cols,
-            F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n")))
-            .cast("double")
-            .alias("auc"),
+            share_of_pairs("_wins", "_p", "_n").alias("auc"),
             F.col("_p").alias("n_positive"),
             F.col("_n").alias("n_negative"),
         )

@@ -64,6 +64,11 @@ JOBS = {
     "target_code_rules_by_year": rules.target_code_rules_by_year,
     "sampled_code_rules": rules.sampled_code_rules,
     "stratified_folds": models.stratified_folds,
+    "code_successions": diagnoses.code_successions,
+    "provider_specialty_counts": contacts.provider_specialty_counts,
+    "patient_level_folds": models.patient_level_folds,
+    "mortality_risk_scores": models.mortality_risk_scores,
+    "target_code_candidates": rules.target_code_candidates,
     "standardized_features": models.standardized_features,
     "naive_bayes_scores": models.naive_bayes_scores,
     "naive_bayes_cv_auc": models.naive_bayes_cv_auc,

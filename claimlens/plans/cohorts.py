@@ -12,18 +12,12 @@ from claimlens.sources.text import write_headerless_csv
 
 def code_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """One event per filled code slot of each distinct inpatient claim segment."""
-    return claim_ops.code_events(Warehouse(spark, source_dir).inpatient)
-
-
-def write_code_events(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
-    """Store the code events shared by the contrast, flag and rule jobs."""
-    code_events(spark, source_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return claim_ops.code_events(Warehouse(spark, source_dir).coded_inpatient)
 
 
 def _events_and_register(spark: SparkSession, source_dir: str):
     wh = Warehouse(spark, source_dir)
-    return claim_ops.code_events(wh.inpatient), wh.register
+    return claim_ops.code_events(wh.coded_inpatient), wh.register
 
 
 def code_mortality_contrast(spark: SparkSession, source_dir: str) -> DataFrame:

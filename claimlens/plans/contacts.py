@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.operators import features
-from claimlens.sources import Warehouse
+from claimlens.sources import Warehouse, table_path
 from claimlens.sources.text import write_headerless_csv
 
 
@@ -53,3 +53,11 @@ def provider_load_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.provider_load_by_period(
         Warehouse(spark, source_dir).claims_for("patient_id", "end_date", "attending_npi")
     )
+
+
+def provider_specialty_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Half-year provider contacts by specialty of the attending provider."""
+    wh = Warehouse(spark, source_dir)
+    providers = spark.read.schema("npi string, specialty string").parquet(table_path(source_dir, "providers"))
+    claims = wh.claims_for("patient_id", "end_date", "attending_npi")
+    return features.provider_specialty_counts(claims, wh.register, providers)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from claimlens.operators import claims as claim_ops
 from claimlens.operators import features, quality
-from claimlens.sources import Warehouse
+from claimlens.sources import DelimitedWarehouse, Warehouse
 from claimlens.sources.text import parse_tuple_lines
 
 MODEL_TABLE_SCHEMA = T.StructType(
@@ -43,6 +43,16 @@ def model_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_model_table(Warehouse(spark, source_dir), "outpatient")
 
 
+def model_table_from_delimited_files(spark: SparkSession, source_dir: str, quarantine_dir: str) -> DataFrame:
+    """The training table from headerless comma-separated files, one subfolder for each raw table.
+
+    Records that don't fit their table are written to ``quarantine_dir`` with its name.
+    """
+    warehouse = DelimitedWarehouse(spark, source_dir)
+    warehouse.malformed_records().write.mode("errorifexists").parquet(quarantine_dir)
+    return build_model_table(warehouse, "outpatient")
+
+
 def inpatient_model_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training table on inpatient diagnoses, provider contacts and drug use."""
     return build_model_table(Warehouse(spark, source_dir), "inpatient")

@@ -8,6 +8,8 @@ and a lost executor recovers them from storage rather than from the lineage.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from claimlens.operators.features import (
 )
 from claimlens.plans import diagnoses, drugs
 from claimlens.plans.model_table import model_table
-from claimlens.session import materialize
+from claimlens.session import materialize, new_work_dir
+from claimlens.sources import Warehouse
 
 FEATURES = list(FEATURE_COLUMNS)
 
@@ -33,12 +36,22 @@ def _model_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return folded_rows(model_table(spark, source_dir), FEATURES)
 
 
+def _labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys and labels of the model rows, which the diagnosis block alone decides."""
+    return ml.model_rows(diagnoses.outpatient_diagnosis_features(spark, source_dir), [])
+
+
 def stratified_folds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each labelled model row's fold, stratified by label, in key order."""
-    rows = ml.stratified_folds(ml.model_rows(model_table(spark, source_dir), FEATURES))
+    rows = ml.stratified_folds(_labels(spark, source_dir))
     return rows.select("patient_id", "period", "died", "fold")
 
 
+def patient_level_folds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each labelled model row's fold, with all half-years of a patient in one fold."""
+    return ml.patient_folds(_labels(spark, source_dir))
+
+
 def standardized_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every feature standardised to mean 0 and population variance 1 over all rows."""
     rows = materialize(ml.model_rows(model_table(spark, source_dir), FEATURES), "model-rows")
@@ -133,3 +146,37 @@ def feature_auc_screen(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact AUC of each feature alone as the mortality score, over all rows."""
     rows = materialize(ml.model_rows(model_table(spark, source_dir), FEATURES), "model-rows")
     return ml.feature_auc(rows, FEATURES)
+
+
+LAST_PERIOD = 5
+
+
+def train_risk_model(spark: SparkSession, source_dir: str, path: str) -> bool:
+    """Fit the mortality model on the half-years before the last and store it at ``path``.
+
+    False, with nothing stored, where those rows lack one of the classes.
+    """
+    rows = materialize(_living_rows(spark, source_dir).where(F.col("period") < LAST_PERIOD), "training-rows")
+    model = ml.risk_pipeline(rows, FEATURES)
+    if model:
+        model.save(path)
+    return model is not None
+
+
+def mortality_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk of death in the next half-year for the patients alive after the last one."""
+    path = new_work_dir(spark, "risk-model")
+    is_fitted = train_risk_model(spark, source_dir, path)
+    rows = _living_rows(spark, source_dir).where(F.col("period") == LAST_PERIOD)
+    if not is_fitted:
+        return rows.select("patient_id", "period", "died", F.lit(None).cast("double").alias("score"))
+    scored = PipelineModel.load(path).transform(rows)
+    return scored.select("patient_id", "period", "died", vector_to_array("probability")[1].alias("score"))
+
+
+def _living_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model rows of patients who are alive at the end of the row's half-year."""
+    rows = ml.model_rows(model_table(spark, source_dir), FEATURES)
+    deaths = Warehouse(spark, source_dir).register.select("patient_id", "death_period")
+    alive = (F.col("death_period") == 0) | (F.col("death_period") > F.col("period"))
+    return rows.join(deaths, "patient_id").where(alive).drop("death_period")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlens.operators import claims as claim_ops
 from claimlens.operators import mining
+from claimlens.session import materialize
 from claimlens.sources import Warehouse
 from claimlens.sources.text import write_rules_tsv
 
@@ -22,7 +23,7 @@ SAMPLE_SEED = 17
 
 
 def baskets(spark: SparkSession, source_dir: str, year: int = RULE_YEAR) -> DataFrame:
-    events = claim_ops.code_events(Warehouse(spark, source_dir).inpatient)
+    events = claim_ops.code_events(Warehouse(spark, source_dir).coded_inpatient)
     return mining.code_baskets(events, year)
 
 
@@ -60,9 +61,22 @@ def target_code_rules(
     return rules.select("antecedent", "consequent", "confidence")
 
 
-def write_target_code_rules(spark: SparkSession, source_dir: str, path: str) -> None:
+def target_code_candidates(
+    spark: SparkSession,
+    source_dir: str,
+    target: str = TARGET_CODE,
+    min_support: float = TARGET_MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Patients whose latest codes fit a rule for the target, which they do not have yet."""
+    own = materialize(baskets(spark, source_dir), "patient-baskets")
+    rules = mining.target_rules(own, target, min_support, min_confidence)
+    return mining.rule_candidates(own, rules, target)
+
+
+def write_target_code_rules(spark: SparkSession, source_dir: str, path: str, target: str = TARGET_CODE) -> None:
     """The target rules as tab-separated lines, highest confidence first."""
-    write_rules_tsv(mining.order_rules(target_code_rules(spark, source_dir)), path)
+    write_rules_tsv(mining.order_rules(target_code_rules(spark, source_dir, target)), path)
 
 
 def target_code_rules_by_year(
@@ -74,7 +88,7 @@ def target_code_rules_by_year(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Target rules mined separately over each year's seven windows."""
-    events = claim_ops.code_events(Warehouse(spark, source_dir).inpatient)
+    events = claim_ops.code_events(Warehouse(spark, source_dir).coded_inpatient)
     parts = [
         mining.target_rules(mining.code_baskets(events, year), target, min_support, min_confidence)
         .select(F.lit(year).alias("year"), "antecedent", "consequent", "confidence")
@@ -100,7 +114,9 @@ def sampled_code_rules(
     The sample is the point: support and confidence are estimated on a
     fraction of the baskets for a quick answer at scale.
     """
-    sample = baskets(spark, source_dir).sample(fraction=fraction, seed=seed)
+    # By hash, so that every pass over the baskets sees the same sample.
+    drawn = F.pmod(F.xxhash64("patient_id", "window", F.lit(seed)), F.lit(1_000_000))
+    sample = baskets(spark, source_dir).where(drawn < round(fraction * 1_000_000))
     rules = mining.target_rules(sample, target, min_support, min_confidence)
     return rules.select(
         "antecedent", "consequent", "confidence", "support", F.lit(fraction).alias("sample_fraction")

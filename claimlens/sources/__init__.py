@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimlens.sources.layouts import RAW_LAYOUTS, ROW_KEYS
 from claimlens.sources.loaders import (
@@ -20,7 +21,7 @@ from claimlens.sources.loaders import (
     typed_inpatient_claims,
     typed_outpatient_claims,
 )
-from claimlens.sources.raw import read_delimited, read_positional, read_raw, table_path
+from claimlens.sources.raw import load_delimited, read_delimited, read_positional, read_raw, table_path
 
 
 class Warehouse:
@@ -45,6 +46,14 @@ class Warehouse:
     def inpatient(self) -> DataFrame:
         return load_inpatient_claims(self.raw("inpatient_claims"))
 
+    @cached_property
+    def coded_inpatient(self) -> DataFrame:
+        """Inpatient segments with their codes and stay dates only, each once."""
+        return typed_inpatient_claims(self.raw("inpatient_claims")).select(
+            "claim_id", "segment", "patient_id", "admission_date", "discharge_date",
+            "admit_code", "diagnoses", "procedures",
+        ).distinct()
+
     @cached_property
     def outpatient(self) -> DataFrame:
         return load_outpatient_claims(self.raw("outpatient_claims"))
@@ -73,14 +82,18 @@ class Warehouse:
         return typed.select(*keep).distinct()
 
     def fills_for(self, *columns: str) -> DataFrame:
-        """Fills with a valid fill date reduced to ``columns``, each event once."""
+        """Fills with a valid fill date reduced to ``columns``, each event once.
+
+        With ``patient_id`` among them the rows are dealt by patient, which
+        serves both the removal of repeats and a later grouping by patient.
+        """
         keep = list(dict.fromkeys(["event_id", *columns]))
-        return (
+        rows = (
             typed_drug_events(self.raw("drug_events"))
             .select(*keep)
-            .distinct()
             .where(F.col("fill_date").isNotNull())
         )
+        return (rows.repartition("patient_id") if "patient_id" in keep else rows).distinct()
 
     @cached_property
     def register(self) -> DataFrame:
@@ -90,7 +103,32 @@ class Warehouse:
         return patient_register(self.raw("beneficiary_summary"))
 
 
+class DelimitedWarehouse(Warehouse):
+    """A warehouse folder with a subfolder of headerless comma-separated files for each raw table.
+
+    The files have the columns of the raw layouts up to service codes and
+    arrival times, which they lack.  Records with another number of fields are
+    left out of the tables; ``malformed_records`` has them.
+    """
+
+    def _loaded(self, name: str) -> Loaded:
+        layout = T.StructType([f for f in RAW_LAYOUTS[name] if f.name not in UNDELIVERED])
+        return load_delimited(self.spark, f"{self.source_dir}/{name}", layout)
+
+    def raw(self, name: str) -> DataFrame:
+        missing = {f.name: F.lit(None).cast(f.dataType) for f in RAW_LAYOUTS[name] if f.name in UNDELIVERED}
+        return self._loaded(name).table.withColumns(missing)
+
+    def malformed_records(self) -> DataFrame:
+        """(table, record, first_field) of every record that does not fit its table."""
+        parts = [self._loaded(name).quarantine.select(F.lit(name).alias("table"), "*") for name in RAW_LAYOUTS]
+        return reduce(DataFrame.unionByName, parts)
+
+
+UNDELIVERED = ("hcpcs_codes", "loaded_at")
+
 __all__ = [
+    "DelimitedWarehouse",
     "Loaded",
     "RAW_LAYOUTS",
     "ROW_KEYS",

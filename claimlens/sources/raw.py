@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.sources.layouts import RAW_LAYOUTS
+from claimlens.sources.loaders import Loaded
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -19,20 +20,36 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_LAYOUTS[name]).parquet(table_path(source_dir, name))
 
 
-def read_delimited(spark: SparkSession, path: str, layout: T.StructType, sep: str = ",") -> DataFrame:
-    """Headerless delimited text in a declared layout; an empty field is null.
+EMPTY = "\x01empty"  # what the reader puts for a quoted empty field, to tell it from a missing one
+
+
+def load_delimited(spark: SparkSession, path: str, layout: T.StructType, sep: str = ",") -> Loaded:
+    """Headerless delimited text by position, and its records with another number of fields.
 
-    Fields are taken by position; the layout must hold only scalar columns.
+    An empty field is null and a pair of quotes ''.  Quoted fields may hold
+    separators, line breaks and doubled quotes; backslashes are ordinary
+    characters.  The quarantine holds the record's text and its first field.
     """
-    return (
-        spark.read.schema(layout)
+    rows = (
+        spark.read.schema(T.StructType([*layout, T.StructField("_record", T.StringType())]))
+        .option("columnNameOfCorruptRecord", "_record")
+        .option("columnPruning", "false")
+        .option("multiLine", "true")
         .option("sep", sep)
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", "")
-        .option("quote", "\u0000")
+        .option("escape", '"')
+        .option("emptyValue", EMPTY)
         .csv(path)
     )
+    texts = [f.name for f in layout if isinstance(f.dataType, T.StringType)]
+    whole = {name: F.when(F.col(name) == EMPTY, "").otherwise(F.col(name)) for name in texts}
+    table = rows.where(F.col("_record").isNull()).drop("_record").withColumns(whole)
+    first = F.col(layout[0].name).cast("string").alias("first_field")
+    return Loaded(table, rows.where(F.col("_record").isNotNull()).select(F.col("_record").alias("record"), first))
+
+
+def read_delimited(spark: SparkSession, path: str, layout: T.StructType, sep: str = ",") -> DataFrame:
+    """The well-formed rows of ``load_delimited``."""
+    return load_delimited(spark, path, layout, sep).table
 
 
 def read_positional(

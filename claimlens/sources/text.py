@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+TUPLE_LINE = r"^\s*\(.*\)\s*$"
+
+
 def write_headerless_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Headerless delimited part files; null and '' are both an empty field.
 
@@ -46,7 +49,7 @@ def parse_tuple_lines(lines: DataFrame, schema: T.StructType, column: str = "val
 
     Leading spaces and the parentheses are removed wherever the wrapper
     starts; an empty field is null, and a field that does not parse as its
-    type is null.
+    type is null.  ``malformed_tuple_lines`` gives the lines of another form.
     """
     body = F.regexp_extract(F.col(column), r"^\s*\((.*)\)\s*$", 1)
     fields = F.split(body, ",", -1)
@@ -55,4 +58,11 @@ def parse_tuple_lines(lines: DataFrame, schema: T.StructType, column: str = "val
         raw = F.nullif(F.get(fields, i), F.lit(""))
         value = raw if isinstance(field.dataType, T.StringType) else raw.try_cast(field.dataType)
         cols.append(value.alias(field.name))
-    return lines.where(F.col(column).rlike(r"^\s*\(.*\)\s*$")).select(*cols)
+    return lines.where(F.col(column).rlike(TUPLE_LINE)).select(*cols)
+
+
+def malformed_tuple_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Lines that are no tuples, for quarantine; null lines too."""
+    return lines.where(~F.coalesce(F.col(column).rlike(TUPLE_LINE), F.lit(False))).select(
+        column, F.lit("not_a_tuple").alias("reason")
+    )

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("beneficiary_summary", "inpatient_claims", "outpatient_claims", "drug_events")
+TABLES = ("beneficiary_summary", "inpatient_claims", "outpatient_claims", "drug_events", "providers")
 
 
 def duckdb_tables(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -101,3 +101,25 @@ def test_target_rules_at_sf001_match_all_rules(spark, sf001):
     fast = mining.target_rules(baskets, "140", 0.01, 0.4)
     key = lambda df: sorted((tuple(r.antecedent), round(r.confidence, 12)) for r in df.collect())
     assert key(full) == key(fast)
+
+
+def test_sample_of_baskets_does_not_depend_on_partitions(spark, sf001, monkeypatch):
+    from claimlens.plans import rules
+
+    own = rules.baskets(spark, sf001)
+    results = []
+    for parts in (3, 17):
+        monkeypatch.setattr(rules, "baskets", lambda *_: own.repartition(parts))
+        found = rules.sampled_code_rules(spark, sf001, min_support=0.01).collect()
+        results.append(sorted((tuple(r.antecedent), r.confidence, r.support) for r in found))
+    assert results[0] == results[1]
+
+
+def test_candidates_fit_a_rule_and_lack_the_target(spark):
+    from claimlens.operators.mining import rule_candidates
+
+    baskets = [("p", 7, ["a", "b"]), ("q", 7, ["a"]), ("q", 1, ["t"]), ("r", 6, ["a"]), ("s", 7, ["b", "c"]), ("u", 7, ["c"])]
+    table = spark.createDataFrame(baskets, "patient_id string, window int, items array<string>")
+    rules = spark.createDataFrame([(["a", "b"], 0.6), (["b"], 0.6), (["a"], 0.5)], "antecedent array<string>, confidence double")
+    found = {r.patient_id: (r.antecedent, r.confidence) for r in rule_candidates(table, rules, "t").collect()}
+    assert found == {"p": (["b"], 0.6), "s": (["b"], 0.6)}

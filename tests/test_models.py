@@ -131,3 +131,49 @@ def test_newton_logistic_matches_direct_solution(spark):
         p = 1 / (1 + np.exp(-Z @ v))
         v -= np.linalg.solve((Z.T * (p * (1 - p))) @ Z + np.diag(pen), Z.T @ (p - ys) + pen * v)
     assert np.allclose(w, v[:3] / sd, rtol=1e-6, atol=1e-9)
+
+
+def test_auc_of_classes_whose_product_exceeds_a_long(spark):
+    from claimlens.operators.ordering import share_of_pairs
+
+    sizes = spark.createDataFrame([(2.0**79, 2**40, 2**40), (0.0, 0, 5)], "wins double, p long, n long")
+    assert [row[0] for row in sizes.select(share_of_pairs("wins", "p", "n")).collect()] == [0.5, None]
+
+
+def test_patient_folds_keep_patients_whole_and_even(spark):
+    from claimlens.operators.models import patient_folds
+
+    rows = [(f"p{k:02}", period, int(k % 3 == 0 and period == 2)) for k in range(21) for period in range(1, 2 + k % 4)]
+    found = patient_folds(spark.createDataFrame(rows, "patient_id string, period int, died int")).collect()
+    assert sorted((r.patient_id, r.period, r.died) for r in found) == sorted(rows)
+    classes = {p: max(d for q, _, d in rows if q == p) for p, _, _ in rows}
+    for label in (0, 1):
+        patients = sorted(p for p in classes if classes[p] == label)
+        big, rest = divmod(len(patients), 5)
+        expected, at = {}, 0
+        for fold in range(1, 6):
+            size = big + (fold <= rest)
+            expected |= dict.fromkeys(patients[at : at + size], fold)
+            at += size
+        assert {(r.patient_id, r.fold) for r in found if classes[r.patient_id] == label} == set(expected.items())
+
+
+def test_risk_model_scores_equal_a_direct_fit(spark):
+    import numpy as np
+    from pyspark.ml.functions import vector_to_array
+
+    from claimlens.operators.models import risk_pipeline
+
+    random = np.random.default_rng(2)
+    x = random.normal(3, 2, (300, 2))
+    y = (x[:, 0] + random.normal(0, 2, 300) > 4).astype(int)
+    rows = spark.createDataFrame([(*map(float, a), 5.0, int(b)) for a, b in zip(x, y)], "a double, b double, c double, died int")
+    model = risk_pipeline(rows, ["a", "b", "c"])
+    got = np.array([r[0] for r in model.transform(rows).select(vector_to_array("probability")[1]).collect()])
+    z, w = np.c_[(x - x.mean(0)) / x.std(0), np.ones(300)], np.zeros(3)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-z @ w))
+        penalty = np.diag([1e-4, 1e-4, 0])
+        w -= np.linalg.solve((z.T * (p * (1 - p))) @ z / 300 + penalty, z.T @ (p - y) / 300 + penalty @ w)
+    assert np.allclose(got, 1 / (1 + np.exp(-z @ w)), rtol=1e-3)
+    assert risk_pipeline(rows.where("died = 1"), ["a", "b"]) is None
