@@ -81,23 +81,31 @@ def association_rules(baskets: DataFrame, min_support: float, min_confidence: fl
     )
 
 
-def _basket_counts(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
+def _basket_counts(baskets: DataFrame, candidates: DataFrame, per_slice: int = 100_000) -> DataFrame:
     """Number of baskets containing each candidate set; ``baskets`` are (items, n).
 
     Each candidate is paired only with the baskets holding its least frequent
     item (its anchor), and containment is checked there.  The work is the sum
-    of the anchors' basket counts, never baskets times candidates.
+    of the anchors' basket counts, never baskets times candidates.  The baskets
+    of a common item are spread over slices of about ``per_slice``, each of
+    which meets all candidates of that item.
     """
     by_item = baskets.select(F.explode("items").alias("item"), "items", "n")
-    item_freq = by_item.groupBy("item").agg(F.sum("n").alias("item_freq"))
+    item_freq = by_item.groupBy("item").agg(
+        F.sum("n").alias("item_freq"), F.ceil(F.count("*") / per_slice).alias("slices")
+    )
     anchors = (
         candidates.select("antecedent", F.explode("antecedent").alias("item"))
         .join(item_freq, "item")
         .groupBy("antecedent")
-        .agg(F.min_by("item", F.struct("item_freq", "item")).alias("item"))
+        .agg(F.min(F.struct("item_freq", "item", "slices")).alias("anchor"))
+        .select("antecedent", "anchor.item", F.explode(F.expr("sequence(0L, anchor.slices - 1)")).alias("slice"))
+    )
+    sliced = by_item.join(item_freq, "item").select(
+        "item", F.pmod(F.xxhash64("items"), "slices").alias("slice"), F.col("items").alias("basket"), "n"
     )
     return (
-        anchors.join(by_item.withColumnRenamed("items", "basket"), "item")
+        anchors.join(sliced, ["item", "slice"])
         .where(F.size(F.array_except("antecedent", "basket")) == 0)
         .groupBy("antecedent")
         .agg(F.sum("n").alias("antecedent_freq"))

@@ -80,6 +80,15 @@ def test_rules_equal_brute_force(spark, support):
         assert got[k] == pytest.approx(v)
 
 
+def test_counts_of_candidates_whose_items_span_slices(spark):
+    baskets = spark.createDataFrame([(b, i + 1) for i, b in enumerate(RANDOM_BASKETS)], "items array<string>, n bigint")
+    wanted = [["140"], ["140", "401"], ["250", "414"], ["401", "414", "428"]]
+    candidates = spark.createDataFrame([(w,) for w in wanted], "antecedent array<string>")
+    found = mining._basket_counts(baskets, candidates, per_slice=2).collect()
+    expected = {tuple(w): sum(i + 1 for i, b in enumerate(RANDOM_BASKETS) if set(w) <= set(b)) for w in wanted}
+    assert {tuple(r["antecedent"]): r["antecedent_freq"] for r in found} == expected
+
+
 def test_sliding_windows(spark):
     events = spark.createDataFrame(
         [("p", "20100115000000", "111"), ("p", "20100615000000", "222"), ("p", "20100715000000", "333"),
