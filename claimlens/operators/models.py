@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
@@ -269,37 +270,44 @@ def fit_converged(estimator, rows: DataFrame):
     return model
 
 
-def fitted_scores(rows: DataFrame, features: list[str], estimator_factory, scaled: bool = False,
-                  test_scaling: str = "train", stats: dict[int, FoldStats] | None = None) -> DataFrame:
-    """Per fold, fit on the other folds and score the fold's rows; the fits run side by side.
+def fold_models(rows: DataFrame, features: list[str], estimator_factory,
+                stats: dict[int, FoldStats] | None = None) -> dict:
+    """For each fold a model of the other folds; the fits run side by side.
 
-    With ``scaled`` the features are standardised with the training rows'
-    statistics; ``test_scaling='own'`` scales the test fold with its own.
+    With ``stats`` the features are standardised with the training rows' statistics.
     """
-    if scaled:
-        stats = stats or fold_stats(rows, features)
-
-    def scored(f: int) -> DataFrame:
-        train, test = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
-        if scaled:
-            mean, std = scaling(stats[f].train)
-            tmean, tstd = (mean, std) if test_scaling == "train" else scaling(stats[f].test)
-            train_v = _vectorised(train, scaled_columns(features, mean, std))
-            test_v = _vectorised(test, scaled_columns(features, tmean, tstd))
-        else:
-            train_v = _vectorised(train, [F.col(c) for c in features])
-            test_v = _vectorised(test, [F.col(c) for c in features])
-        model = fit_converged(estimator_factory(), train_v)
-        return model.transform(test_v).select(
-            *KEYS, "fold", "died", vector_to_array("probability")[1].alias("score")
-        )
+    def fitted(f: int):
+        inputs = scaled_columns(features, *scaling(stats[f].train)) if stats else [F.col(c) for c in features]
+        return fit_converged(estimator_factory(), _vectorised(rows.where(F.col("fold") != f), inputs))
 
+    folds = range(1, N_FOLDS + 1)
     with ThreadPool(N_FOLDS) as pool:
-        parts = pool.map(scored, range(1, N_FOLDS + 1))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return dict(zip(folds, pool.map(fitted, folds)))
+
+
+def held_out_scores(models: dict, rows: DataFrame, features: list[str],
+                    stats: dict[int, FoldStats] | None = None, test_scaling: str = "train") -> DataFrame:
+    """Scores of each fold's rows under the model of the other folds.
+
+    With ``stats`` a fold is standardised with the training rows' statistics,
+    or with its own for ``test_scaling='own'``.
+    """
+    parts = []
+    for f, model in models.items():
+        inputs = [F.col(c) for c in features]
+        if stats:
+            inputs = scaled_columns(features, *scaling(stats[f].train if test_scaling == "train" else stats[f].test))
+        parts.append(model.transform(_vectorised(rows.where(F.col("fold") == f), inputs)).select(
+            *KEYS, "fold", "died", vector_to_array("probability")[1].alias("score")
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def fitted_scores(rows: DataFrame, features: list[str], estimator_factory, scaled: bool = False,
+                  stats: dict[int, FoldStats] | None = None) -> DataFrame:
+    """Per fold, fit on the other folds and score the fold's rows."""
+    stats = (stats or fold_stats(rows, features)) if scaled else None
+    return held_out_scores(fold_models(rows, features, estimator_factory, stats), rows, features, stats)
 
 
 # -- evaluation -----------------------------------------------------------------------------
@@ -334,14 +342,13 @@ MODEL_RUNS = (("naive_bayes", False), ("naive_bayes", True), ("logistic", False)
               ("logistic", True), ("random_forest", False))
 
 
-def model_scores(rows: DataFrame, features: list[str], model: str, scaled: bool,
-                 stats=None, test_scaling: str = "train") -> DataFrame:
+def model_scores(rows: DataFrame, features: list[str], model: str, scaled: bool, stats=None) -> DataFrame:
     if model == "naive_bayes":
-        return naive_bayes_scores(rows, features, scaled, stats, test_scaling)
+        return naive_bayes_scores(rows, features, scaled, stats)
     if model == "logistic":
-        return fitted_scores(rows, features, logistic, scaled, test_scaling, stats)
+        return fitted_scores(rows, features, logistic, scaled, stats)
     if model == "random_forest":
-        return fitted_scores(rows, features, forest, scaled, test_scaling, stats)
+        return fitted_scores(rows, features, forest, scaled, stats)
     raise ValueError(f"unknown model {model!r}")
 
 
@@ -402,8 +409,8 @@ def forest_importances(rows: DataFrame, features: list[str]) -> DataFrame:
 def _newton_terms(rows: DataFrame, features: list[str], mean, std, w: np.ndarray):
     """Summed loss, gradient and Hessian of the log loss at ``w`` (no penalty).
 
-    Each partition computes its share with numpy over Arrow batches; Spark
-    adds the shares position by position, so only (d + 1)^2 numbers come back.
+    Each partition adds up its Arrow batches with numpy; Spark adds the
+    partitions' sums position by position, so only (d + 1)^2 numbers come back.
     """
     d = len(features)
     mean, std, w = [float(x) for x in mean], [float(x) for x in std], [float(x) for x in w]
@@ -412,6 +419,7 @@ def _newton_terms(rows: DataFrame, features: list[str], mean, std, w: np.ndarray
         import numpy as np
         import pandas as pd
 
+        total = np.zeros(1 + (d + 1) + (d + 1) ** 2)
         for pdf in batches:
             z = (pdf[features].to_numpy(float) - np.array(mean)) / np.array(std)
             z = np.c_[z, np.ones(len(z))]
@@ -421,7 +429,8 @@ def _newton_terms(rows: DataFrame, features: list[str], mean, std, w: np.ndarray
             loss = float(np.sum(np.logaddexp(0.0, eta) - y * eta))
             grad = z.T @ (prob - y)
             hess = (z.T * (prob * (1.0 - prob))) @ z
-            yield pd.DataFrame({"v": [np.r_[loss, grad, hess.ravel()].tolist()]})
+            total += np.r_[loss, grad, hess.ravel()]
+        yield pd.DataFrame({"v": [total.tolist()]})
 
     schema = "v array<double>"
     parts = rows.select("died", *features).mapInPandas(partial, schema)
@@ -438,10 +447,11 @@ def _newton_terms(rows: DataFrame, features: list[str], mean, std, w: np.ndarray
 
 
 def newton_logistic(rows: DataFrame, features: list[str], l2: float, stats: Moments | None = None,
-                    max_iter: int = 100, tol: float = 1e-9) -> np.ndarray:
+                    start: np.ndarray | None = None, max_iter: int = 100, tol: float = 1e-9) -> np.ndarray:
     """Weights (original feature scale) minimising the summed log loss plus
-    ``l2 / 2 * |w|^2``, intercept unpenalised: damped Newton steps, each step
-    one distributed pass.  Features are centred and scaled inside for
+    ``l2 / 2 * |w|^2``, and last the unpenalised intercept at the features'
+    means: damped Newton steps, each step one distributed pass, from ``start``
+    (such weights, else zero).  Features are centred and scaled inside for
     conditioning; a constant feature gets weight 0.
     """
     stats = stats or block_moments(rows.withColumn("_all", F.lit(1)), features, ["_all"])[(1,)]
@@ -454,7 +464,7 @@ def newton_logistic(rows: DataFrame, features: list[str], l2: float, stats: Mome
     def objective(loss, w):
         return loss + 0.5 * float(np.sum(penalty * w * w))
 
-    w = np.zeros(len(live) + 1)
+    w = np.zeros(len(live) + 1) if start is None else np.r_[start[live] * s, start[-1]]
     loss, grad, hess = _newton_terms(rows, names, m, s, w)
     for _ in range(max_iter):
         g = grad + penalty * w
@@ -472,27 +482,28 @@ def newton_logistic(rows: DataFrame, features: list[str], l2: float, stats: Mome
             break
     else:
         raise RuntimeError(f"the logistic fit did not converge in {max_iter} steps")
-    weights = np.zeros(len(features))
-    for slot, i in enumerate(live):
-        weights[i] = w[slot] / std[i]
+    weights = np.zeros(len(features) + 1)
+    weights[live], weights[-1] = w[:-1] / s, w[-1]
     return weights
 
 
 def recursive_feature_elimination(rows: DataFrame, features: list[str], keep: int = 10) -> DataFrame:
     """Drop the feature with the smallest absolute logistic weight until ``keep``
     remain; ties drop the later column.  Each fit minimises the summed log loss
-    plus 1/2 |w|^2 (intercept unpenalised) on all rows, unscaled."""
+    plus 1/2 |w|^2 (intercept unpenalised) on all rows, unscaled, starting from
+    the weights of the fit before."""
     data = rows.select("died", *features).persist()
     try:
         stats = block_moments(data.withColumn("_all", F.lit(1)), features, ["_all"])[(1,)]
         remaining = list(range(len(features)))
-        removed = []
+        removed, weights = [], None
         while len(remaining) > keep:
             sub = Moments(stats.n, stats.mean[remaining], stats.m2[remaining])
             names = [features[i] for i in remaining]
-            weights = newton_logistic(data, names, 1.0, sub)
+            weights = newton_logistic(data, names, 1.0, sub, weights)
             weakest = min(range(len(remaining)), key=lambda i: (abs(weights[i]), -i))
             removed.append(features[remaining.pop(weakest)])
+            weights = np.delete(weights, weakest)
     finally:
         data.unpersist()
     ranks = {features[i]: 1 for i in remaining}

@@ -66,10 +66,24 @@ def running_totals(
 
 
 def rank_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str]) -> DataFrame:
-    """Adds ``rank``: 1-based position of each row within its group's order."""
-    ones = df.withColumn("_one", F.lit(1).cast("bigint"))
-    ranked = running_totals(ones, group_cols, order_cols, ["_one"])
-    return ranked.withColumn("rank", F.col("_one_before") + 1).drop("_one", "_one_before")
+    """Adds ``rank``: 1-based position of each row within its group's order.
+
+    Numbers that grow along a sorted partition give the place within it, so
+    the rows are shuffled only once.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group_cols, *order_cols]
+    placed = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")
+    )
+    placed = materialize(placed, "ranged-rows")
+    slices = placed.groupBy(*group_cols, "_part").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = slices.select(
+        *group_cols, "_part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift")
+    )
+    joined = placed.join(F.broadcast(shifts), [*group_cols, "_part"])
+    return joined.select(*df.columns, (F.col("_at") + F.col("_shift")).alias("rank"))
 
 
 def share_of_pairs(wins: str, positives: str, negatives: str) -> Column:

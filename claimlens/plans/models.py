@@ -123,12 +123,14 @@ def per_split_scaling_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean AUC with test folds scaled by training statistics versus their own."""
     rows = _model_rows(spark, source_dir)
     stats = ml.fold_stats(rows, FEATURES)
+    fitted = ml.fold_models(rows, FEATURES, ml.logistic, stats)
+    scorers = {
+        "naive_bayes": lambda choice: ml.naive_bayes_scores(rows, FEATURES, True, stats, choice),
+        "logistic": lambda choice: ml.held_out_scores(fitted, rows, FEATURES, stats, choice),
+    }
     parts = []
-    for model in ("naive_bayes", "logistic"):
-        means = {}
-        for choice in ("train", "own"):
-            scores = ml.model_scores(rows, FEATURES, model, True, stats, test_scaling=choice)
-            means[choice] = ml.fold_auc(scores).agg(F.avg("auc").alias(choice))
+    for model, scores in scorers.items():
+        means = {c: ml.fold_auc(scores(c)).agg(F.avg("auc").alias(c)) for c in ("train", "own")}
         parts.append(
             means["train"].unionByName(means["own"], allowMissingColumns=True)
             .agg(F.max("train").alias("mean_auc_train_stats"), F.max("own").alias("mean_auc_own_stats"))

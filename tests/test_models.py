@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimlens.operators import models as ml
-from claimlens.operators.ordering import pair_auc
+from claimlens.operators.ordering import pair_auc, rank_in_group
 
 
 def test_fold_sizes_seven_rows_one_class(spark):
@@ -27,6 +27,14 @@ def test_folds_equal_ntile_per_class(spark):
     assert got == expected
 
 
+def test_ranks_follow_the_order_within_each_group(spark):
+    numbers = [(i * 37 % 101, i % 3) for i in range(101)]
+    ranked = rank_in_group(spark.createDataFrame(numbers, "at int, kind int"), ["kind"], ["at"]).collect()
+    for kind in range(3):
+        in_order = sorted((r["at"], r["rank"]) for r in ranked if r["kind"] == kind)
+        assert [rank for _, rank in in_order] == list(range(1, len(in_order) + 1))
+
+
 def test_pair_auc_with_ties(spark):
     df = spark.createDataFrame([(1, 0.1, 0), (1, 0.4, 0), (1, 0.4, 1), (1, 0.8, 1), (2, 0.0, 0), (2, 0.0, 1),
                                 (3, 0.5, 1)], "g int, s double, y int")
@@ -130,7 +138,10 @@ def test_newton_logistic_matches_direct_solution(spark):
     for _ in range(50):
         p = 1 / (1 + np.exp(-Z @ v))
         v -= np.linalg.solve((Z.T * (p * (1 - p))) @ Z + np.diag(pen), Z.T @ (p - ys) + pen * v)
-    assert np.allclose(w, v[:3] / sd, rtol=1e-6, atol=1e-9)
+    expected = np.r_[v[:3] / sd, v[3]]
+    assert np.allclose(w, expected, rtol=1e-6, atol=1e-9)
+    again = ml.newton_logistic(rows, ["x1", "x2", "x3"], 1.0, start=np.array([0.5, -0.5, 0.1, 1.0]))
+    assert np.allclose(again, expected, rtol=1e-6, atol=1e-9)
 
 
 def test_auc_of_classes_whose_product_exceeds_a_long(spark):
