@@ -239,18 +239,23 @@ def chained(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(members), np.concatenate(firsts)
 
 
-def one_per_group(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """The documents without near-duplicates: of each group the one with the smallest id stays.
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """The documents without near-duplicates: one of each group stays, with all its columns.
 
-    All columns are kept.  Rows without an id stay.  Rows that repeat another
-    row in every column count as one.
+    It is the one with the smallest id; documents without an id come last.
+    Documents are told apart by id and text, so different texts under one id
+    are judged each on its own, and rows with equal id and text count as one.
     """
-    found = materialize(near_duplicates(docs, id_col=id_col, **settings), "groups")
-    others = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(others, id_col, "left_anti").select(docs.columns)
-    repeated = found.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col)
+    key = F.struct(
+        F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")
+    )
+    keyed = docs.select(key.alias("_key"), F.col(text_col).alias("text"))
+    found = materialize(near_duplicates(keyed, "_key", "text", **settings), "groups")
+    others = found.where("_key <> component_id").select("_key").distinct()
+    kept = docs.withColumn("_key", key).join(others, "_key", "left_anti")
+    repeated = found.where("_key = component_id").groupBy("_key").count().where("count > 1").select("_key")
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, id_col, "left_anti").select(docs.columns)
-    again = kept.join(repeated, id_col, "left_semi").select(docs.columns)
-    return once.unionByName(again.dropDuplicates())
+        return kept.select(docs.columns)
+    once = kept.join(repeated, "_key", "left_anti").select(docs.columns)
+    again = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    return once.unionByName(again)

@@ -47,10 +47,20 @@ def test_groups_equal_brute_force(spark):
 def test_one_document_of_each_group_stays(spark):
     texts = [prose(300, 21), prose(300, 22), prose(300, 21), None, ""]
     docs = documents(spark, texts, component_id="own")
-    docs = docs.unionByName(docs.where("doc_id = 1")).unionByName(docs.where("doc_id = 0").withColumn("doc_id", F.lit(None)))
+    no_id = F.lit(None).cast("bigint")
+    for more in (
+        docs.where("doc_id = 1"),
+        docs.where("doc_id = 1").withColumn("component_id", F.lit("other")),
+        docs.where("doc_id = 0").withColumn("doc_id", no_id),
+        docs.where("doc_id = 0").select(F.lit(1).cast("bigint").alias("doc_id"), F.lit(prose(300, 23)).alias("text"), "component_id"),
+        docs.where("doc_id < 2").select(no_id.alias("doc_id"), F.lit(prose(300, 24)).alias("text"), "component_id"),
+    ):
+        docs = docs.unionByName(more)
     kept = one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id if row.doc_id is not None else -1 for row in kept.collect()) == [-1, 0, 1, 3]
+    found = {(row.doc_id, row.text) for row in kept.collect()}
+    assert found == {(0, texts[0]), (1, texts[1]), (3, None), (1, prose(300, 23)), (None, prose(300, 24))}
+    assert kept.count() == len(found)
     assert one_per_group(docs.limit(0)).count() == 0
 
 
