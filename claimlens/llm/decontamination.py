@@ -107,7 +107,7 @@ def without_benchmarks(docs: DataFrame, items: DataFrame, text_col: str = "text"
     verdict and ids don't matter.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    marks = {"mark_a": F.xxhash64(text), "mark_b": F.xxhash64(text, F.lit(1))}
+    marks = {"mark_a": F.xxhash64(text), "mark_b": F.xxhash64(F.lit(1), text)}
     found = contamination(docs, items, marks, text_col=text_col, **settings).where("n_hit > 0")
     same = [column == found[name] for name, column in marks.items()]
     return docs.join(found, same, "left_anti")
