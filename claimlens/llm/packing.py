@@ -61,7 +61,7 @@ def pack(
     max_tokens: int = 1024,
     max_pieces: int = 1024,
     max_attention: int = 1024 * 1024,
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0),
     rule: str = "norm",
 ) -> DataFrame:
     """The pieces with ``sequence_id`` and ``offset``, their place in a packed sequence.
