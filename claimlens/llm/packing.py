@@ -131,15 +131,21 @@ def best_fit(lengths: np.ndarray, limits: np.ndarray, weights: np.ndarray, rule:
     return sequences, offsets
 
 
-def shard_count(docs: DataFrame, docs_per_shard: int = 10_000) -> int:
-    """Shards for packing, from the number of documents."""
-    return max(1, -(-docs.count() // docs_per_shard))
+def shard_count(
+    docs: DataFrame, text_col: str = "text", docs_per_shard: int = 10_000, bytes_per_shard: int = 64 << 20
+) -> int:
+    """Shards for packing, so many that neither long nor numerous documents make one too large for a task."""
+    n, size = docs.agg(F.count("*"), F.sum(F.octet_length(text_col))).first()
+    return max(1, -(-n // docs_per_shard), -(-(size or 0) // bytes_per_shard))
 
 
-def packed_documents(docs: DataFrame, id_col: str = "doc_id", max_tokens: int = 1024, **settings) -> DataFrame:
+def packed_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_tokens: int = 1024, **settings
+) -> DataFrame:
     """Documents as packed token sequences: one row per piece with its ids and place."""
-    pieces = token_pieces(docs, id_col=id_col, max_tokens=max_tokens, **settings)
-    return pack(pieces, shard_count(docs), keys=(id_col, "piece"), max_tokens=max_tokens, max_attention=max_tokens**2)
+    pieces = token_pieces(docs, id_col, text_col, max_tokens, **settings)
+    n_shards = shard_count(docs, text_col)
+    return pack(pieces, n_shards, keys=(id_col, "piece"), max_tokens=max_tokens, max_attention=max_tokens**2)
 
 
 def token_checksum(ids: str = "ids"):

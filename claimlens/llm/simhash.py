@@ -249,13 +249,13 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     key = F.struct(
         F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")
     )
-    keyed = docs.select(key.alias("_key"), F.col(text_col).alias("text"))
-    found = materialize(near_duplicates(keyed, "_key", "text", **settings), "groups")
-    others = found.where("_key <> component_id").select("_key").distinct()
-    kept = docs.withColumn("_key", key).join(others, "_key", "left_anti")
-    repeated = found.where("_key = component_id").groupBy("_key").count().where("count > 1").select("_key")
-    if repeated.isEmpty():
-        return kept.select(docs.columns)
-    once = kept.join(repeated, "_key", "left_anti").select(docs.columns)
-    again = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
-    return once.unionByName(again)
+    keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    found = materialize(near_duplicates(keyed, "key", "text", **settings), "groups")
+    others = found.where("key <> component_id").select("key").distinct()
+    # Whole rows travel as one column, so their columns may have any names.
+    kept = docs.select(key.alias("key"), F.struct("*").alias("row")).join(others, "key", "left_anti")
+    repeated = found.where("key = component_id").groupBy("key").count().where("count > 1").select("key")
+    if not repeated.isEmpty():
+        again = kept.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+        kept = kept.join(repeated, "key", "left_anti").unionByName(again)
+    return kept.select("row.*")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from claimlens.llm.packing import best_fit, pack, packed_documents, token_checksum, token_pieces
+from claimlens.llm.packing import best_fit, pack, packed_documents, shard_count, token_checksum, token_pieces
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 
 TEXTS = [*ODD_TEXTS, *(prose(n, n) for n in (3, 80, 200, 350, 500, 700, 1500)), "end <|endoftext|> of text", " " * 3000, "1234567 don't\n\n  x"]
@@ -64,3 +64,10 @@ def test_empty_table_and_kept_columns(spark):
     assert packed_documents(docs).count() == 0
     pieces = token_pieces(documents(spark, ["a"])).withColumn("note", token_checksum())
     assert pack(pieces, 1).columns == [*pieces.columns, "sequence_id", "offset"]
+
+
+def test_long_documents_get_more_shards(spark):
+    docs = documents(spark, ["a" * 100, None, "b" * 100])
+    assert shard_count(docs) == 1
+    assert shard_count(docs, bytes_per_shard=50) == 4
+    assert shard_count(docs, docs_per_shard=1) == 3

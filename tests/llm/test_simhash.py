@@ -46,14 +46,14 @@ def test_groups_equal_brute_force(spark):
 
 def test_one_document_of_each_group_stays(spark):
     texts = [prose(300, 21), prose(300, 22), prose(300, 21), None, ""]
-    docs = documents(spark, texts, component_id="own")
-    no_id = F.lit(None).cast("bigint")
+    docs = documents(spark, texts, component_id="own", key="own", row="own")
+    no_id, others = F.lit(None).cast("bigint"), docs.columns[2:]
     for more in (
         docs.where("doc_id = 1"),
         docs.where("doc_id = 1").withColumn("component_id", F.lit("other")),
         docs.where("doc_id = 0").withColumn("doc_id", no_id),
-        docs.where("doc_id = 0").select(F.lit(1).cast("bigint").alias("doc_id"), F.lit(prose(300, 23)).alias("text"), "component_id"),
-        docs.where("doc_id < 2").select(no_id.alias("doc_id"), F.lit(prose(300, 24)).alias("text"), "component_id"),
+        docs.where("doc_id = 0").select(F.lit(1).cast("bigint").alias("doc_id"), F.lit(prose(300, 23)).alias("text"), *others),
+        docs.where("doc_id < 2").select(no_id.alias("doc_id"), F.lit(prose(300, 24)).alias("text"), *others),
     ):
         docs = docs.unionByName(more)
     kept = one_per_group(docs)
