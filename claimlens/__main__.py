@@ -8,7 +8,8 @@
 ``--export`` jobs that have a fixed text layout write that instead.  Without
 ``--out`` the first rows are shown.  ``--checkpoint-dir`` sets
 ``spark.checkpoint.dir`` for jobs that store intermediate tables; on a
-cluster pass a folder every executor can reach.
+cluster pass a folder every executor can reach.  These tables are removed when
+the job ends.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from claimlens.plans.catalog import EXPORTS, JOBS
-from claimlens.session import RECOMMENDED_CONF
+from claimlens.session import RECOMMENDED_CONF, dropping_intermediate_tables
 
 
 def main(argv=None) -> None:
@@ -50,16 +51,15 @@ def main(argv=None) -> None:
         if not args.job.startswith("target_code_"):
             parser.error("--target goes with the jobs target_code_...")
         options["target"] = args.target
-    if args.export:
-        if args.job not in EXPORTS or not args.out:
-            parser.error("--export needs --out and a job with a text export: " + ", ".join(sorted(EXPORTS)))
-        EXPORTS[args.job](spark, args.source, args.out, **options)
-        return
-    result = JOBS[args.job](spark, args.source, **options)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
-    else:
-        result.show(20, truncate=False)
+    if args.export and (args.job not in EXPORTS or not args.out):
+        parser.error("--export needs --out and a job with a text export: " + ", ".join(sorted(EXPORTS)))
+    with dropping_intermediate_tables(spark):
+        if args.export:
+            EXPORTS[args.job](spark, args.source, args.out, **options)
+        elif args.out:
+            JOBS[args.job](spark, args.source, **options).write.mode("overwrite").parquet(args.out)
+        else:
+            JOBS[args.job](spark, args.source, **options).show(20, truncate=False)
 
 
 if __name__ == "__main__":

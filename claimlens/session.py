@@ -10,9 +10,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+RUN_FOLDER = "claimlens.runFolder"
+
 # Settings every job relies on: UTC calendar dates, adaptive execution (runtime
 # coalescing, skew-join splitting, broadcast of sides measured small), and the
 # Arrow path for the few pandas functions.
@@ -81,7 +85,24 @@ def work_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused path under the work root for one run of one job."""
-    return f"{work_root(spark)}/claimlens/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = spark.conf.get(RUN_FOLDER, None) or f"{work_root(spark)}/claimlens"
+    return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def dropping_intermediate_tables(spark: SparkSession) -> Iterator[str]:
+    """Within this block jobs store their intermediate tables in a new folder, which is removed at its end.
+
+    Results are read from these tables, so write or collect them inside the block.
+    """
+    folder = f"{work_root(spark)}/claimlens/run-{uuid.uuid4().hex}"
+    spark.conf.set(RUN_FOLDER, folder)
+    try:
+        yield folder
+    finally:
+        spark.conf.unset(RUN_FOLDER)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
