@@ -50,7 +50,7 @@ def text_quality(
     ``base_failed`` marks texts of fewer than 50 words or with more than half
     of their words in repeated three-word windows.  ``ratio`` is the compressed
     share of the whole text, ``chunks_outside`` the share of its chunks outside
-    the band of a chunk's length (0 for texts shorter than two chunks).
+    the band of a chunk's length (0 for texts of at most one chunk).
     ``kept`` is false for texts that fail either.  A null text counts as one
     without words: it fails, with null ratio.
     """
@@ -124,7 +124,7 @@ def within(bands: tuple, length: int, ratio: float) -> bool:
 
 def _outside(body: bytes, compress, bands: tuple, size: int) -> float:
     """Share of a text's chunks outside the band; the last chunk ends where the text ends."""
-    if len(body) < 2 * size:
+    if len(body) <= size:
         return 0.0
     starts = [*range(0, len(body) - size, size), len(body) - size]
     outside = sum(not within(bands, size, len(compress(body[at : at + size])) / size) for at in starts)

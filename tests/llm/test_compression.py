@@ -4,7 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.llm.compression import text_quality
+from claimlens.llm.compression import BANDS, text_quality, within
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 
 
@@ -51,10 +51,18 @@ def test_prose_is_kept_and_repetitive_or_random_text_is_not(spark):
     assert kept == [True, False, False, False, False]
 
 
+def test_random_end_of_a_text_shorter_than_two_chunks_is_found(spark):
+    words = letters(900, dict(zip("etaoinshrdlu", (12, 9, 8, 8, 7, 7, 6, 6, 6, 4, 4, 3)))).split()
+    clean = " ".join(random.Random(5).choices(words, k=880))
+    noise = letters(150, {chr(k): 1 for k in range(48, 123)})  # made up: stands for encoded data left in a page
+    whole, spoilt = measured(spark, [clean, f"{clean} {noise}"])
+    assert whole.kept and whole.chunks_outside == 0
+    assert within(BANDS, len(f"{clean} {noise}"), spoilt.ratio)
+    assert spoilt.chunks_outside == 0.5 and not spoilt.kept
+
+
 @pytest.mark.parametrize("length, ratio, kept", [(1024, 0.5, True), (1024, 0.4, False), (65536, 0.4, True), (65536, 0.5, False)])
 def test_limits_depend_on_length(length, ratio, kept):
-    from claimlens.llm.compression import BANDS, within
-
     assert within(BANDS, length, ratio) is kept
 
 
