@@ -2,8 +2,9 @@
 
 Prose and identifiers are made of frequent pieces, so a token of a trained
 vocabulary covers several of their characters.  Random strings break into many
-short tokens.  A string with letters and digits and few characters per token is
-taken for a secret, unless it has the form of a digest or of a known identifier.
+short tokens.  A string with few characters per token is taken for a secret,
+unless it has the form of a digest or of a known identifier.  Without digits it
+must have a capital after a small letter, as rare words break into short tokens too.
 """
 
 from __future__ import annotations
@@ -44,8 +45,9 @@ def secret_spans(
     ``assign``: a value of six or more characters given to a password, secret,
     token or API key.  ``access``: an access key id of 20 or more characters.
     ``hex``: 24 or more hex digits.  ``random``: another string of at least 16
-    characters with letters and digits, at most ``max_chars_per_token``
-    characters to a token, no known form, and no overlap with the other kinds.
+    characters with letters and digits, or with a capital after a small letter,
+    at most ``max_chars_per_token`` characters to a token, no known form, and no
+    overlap with the other kinds.
     A null or empty text has none.
     """
     vocabulary = vocabulary or read_vocabulary()
@@ -80,7 +82,8 @@ def find_secrets(body: bytes, encode, max_chars_per_token: float) -> list[tuple[
 
 
 def _is_random(string: bytes, encode, max_chars_per_token: float) -> bool:
-    if not re.search(rb"[0-9]", string) or not re.search(rb"[A-Za-z]", string) or KNOWN_FORM.fullmatch(string):
+    mixed = re.search(rb"[a-z][A-Z]", string) or re.search(rb"[0-9]", string) and re.search(rb"[A-Za-z]", string)
+    if not mixed or KNOWN_FORM.fullmatch(string):
         return False
     return len(string) <= max_chars_per_token * len(encode(string.decode("ascii")))
 
