@@ -43,12 +43,15 @@ def model_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_model_table(Warehouse(spark, source_dir), "outpatient")
 
 
-def model_table_from_delimited_files(spark: SparkSession, source_dir: str, quarantine_dir: str) -> DataFrame:
+def model_table_from_delimited_files(
+    spark: SparkSession, source_dir: str, quarantine_dir: str, line_breaks: bool = True
+) -> DataFrame:
     """The training table from headerless comma-separated files, one subfolder for each raw table.
 
     Records that don't fit their table are written to ``quarantine_dir`` with its name.
+    Large files are split over tasks if ``line_breaks=False`` says that no field holds one.
     """
-    warehouse = DelimitedWarehouse(spark, source_dir)
+    warehouse = DelimitedWarehouse(spark, source_dir, line_breaks)
     warehouse.malformed_records().write.mode("errorifexists").parquet(quarantine_dir)
     return build_model_table(warehouse, "outpatient")
 

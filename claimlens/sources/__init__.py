@@ -108,12 +108,17 @@ class DelimitedWarehouse(Warehouse):
 
     The files have the columns of the raw layouts up to service codes and
     arrival times, which they lack.  Records with another number of fields are
-    left out of the tables; ``malformed_records`` has them.
+    left out of the tables; ``malformed_records`` has them.  ``line_breaks=False``
+    says that no field holds a line break, so that large files can be split.
     """
 
+    def __init__(self, spark: SparkSession, source_dir: str, line_breaks: bool = True):
+        super().__init__(spark, source_dir)
+        self.line_breaks = line_breaks
+
     def _loaded(self, name: str) -> Loaded:
         layout = T.StructType([f for f in RAW_LAYOUTS[name] if f.name not in UNDELIVERED])
-        return load_delimited(self.spark, f"{self.source_dir}/{name}", layout)
+        return load_delimited(self.spark, f"{self.source_dir}/{name}", layout, line_breaks=self.line_breaks)
 
     def raw(self, name: str) -> DataFrame:
         missing = {f.name: F.lit(None).cast(f.dataType) for f in RAW_LAYOUTS[name] if f.name in UNDELIVERED}

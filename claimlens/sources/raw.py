@@ -23,18 +23,23 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 EMPTY = "\x01empty"  # what the reader puts for a quoted empty field, to tell it from a missing one
 
 
-def load_delimited(spark: SparkSession, path: str, layout: T.StructType, sep: str = ",") -> Loaded:
+def load_delimited(
+    spark: SparkSession, path: str, layout: T.StructType, sep: str = ",", line_breaks: bool = True
+) -> Loaded:
     """Headerless delimited text by position, and its records with another number of fields.
 
     An empty field is null and a pair of quotes ''.  Quoted fields may hold
     separators, line breaks and doubled quotes; backslashes are ordinary
     characters.  The quarantine holds the record's text and its first field.
+
+    A file whose fields may hold line breaks is read whole by one task.  Where
+    none does, ``line_breaks=False`` lets Spark split large files over tasks.
     """
     rows = (
         spark.read.schema(T.StructType([*layout, T.StructField("_record", T.StringType())]))
         .option("columnNameOfCorruptRecord", "_record")
         .option("columnPruning", "false")
-        .option("multiLine", "true")
+        .option("multiLine", line_breaks)
         .option("sep", sep)
         .option("escape", '"')
         .option("emptyValue", EMPTY)
@@ -47,9 +52,11 @@ def load_delimited(spark: SparkSession, path: str, layout: T.StructType, sep: st
     return Loaded(table, rows.where(F.col("_record").isNotNull()).select(F.col("_record").alias("record"), first))
 
 
-def read_delimited(spark: SparkSession, path: str, layout: T.StructType, sep: str = ",") -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, layout: T.StructType, sep: str = ",", line_breaks: bool = True
+) -> DataFrame:
     """The well-formed rows of ``load_delimited``."""
-    return load_delimited(spark, path, layout, sep).table
+    return load_delimited(spark, path, layout, sep, line_breaks).table
 
 
 def read_positional(

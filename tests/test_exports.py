@@ -59,3 +59,18 @@ def test_quotes_and_empty_fields_come_back(spark, tmp_path):
     (tmp_path / "a.csv").write_text('"",, x ,"a ""b"", c\\\nd"\n')
     rows = read_delimited(spark, str(tmp_path), spark.createDataFrame([], "a string, b string, c string, d string").schema)
     assert [tuple(row) for row in rows.collect()] == [("", None, " x ", 'a "b", c\\\nd')]
+
+
+def test_a_large_file_without_line_breaks_in_fields_is_split(spark, tmp_path):
+    from claimlens.sources import read_delimited
+
+    (tmp_path / "a.csv").write_text("".join(f'{k},"a, ""{k}"""\n' for k in range(20_000)) + "damaged\n")
+    layout = spark.createDataFrame([], "a int, b string").schema
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        rows = read_delimited(spark, str(tmp_path), layout, line_breaks=False)
+        assert rows.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, rows.collect())) == [(k, f'a, "{k}"') for k in range(20_000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
