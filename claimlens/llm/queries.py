@@ -7,7 +7,18 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import archives, credentials, decontamination, language, packing, quality_model, simhash
+from claimlens.llm import (
+    archives,
+    credentials,
+    decontamination,
+    filter_audit,
+    language,
+    lexical_search,
+    mixing,
+    packing,
+    quality_model,
+    simhash,
+)
 from claimlens.llm.compression import text_quality
 from claimlens.llm.url_templates import Rule, judge
 from claimlens.session import materialize, new_work_dir
@@ -132,3 +143,18 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), quality_model.score(F.col("statistics"), model).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """What five filters remove from each source of documents, in every order."""
+    return filter_audit.audit(table(spark, source, "documents"), table(spark, source, "labels"))
+
+
+def benchmark_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.search(table(spark, source, "documents"), table(spark, source, "benchmark"))
+
+
+def weighted_mixture(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of every document a mixture takes that gives each source its share."""
+    return mixing.mixture(table(spark, source, "documents"))
