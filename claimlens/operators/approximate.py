@@ -74,7 +74,7 @@ def bucketed_feature_auc(rows: DataFrame, features: list[str], buckets: int = AU
         "died", *[F.col(o).alias(f) for o, f in zip(out_cols, features)]
     )
     long = bucketed.unpivot(["died"], features, "feature", "bucket")
-    auc = pair_auc(long, ["feature"], "bucket", "died")
+    auc = pair_auc(long, "feature", "bucket", "died")
     return auc.select(
         "feature",
         F.col("auc").alias("approx_auc"),

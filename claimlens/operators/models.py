@@ -2,8 +2,9 @@
 
 Rows stay on the executors: folds and AUC are DataFrame plans, naive Bayes is
 fitted from per-(fold, class) moments gathered in one aggregation, and the
-logistic and forest models are ``pyspark.ml`` fits.  Only model parameters
-(a few numbers per fold and feature) reach the driver.
+logistic models of all folds take their Newton steps in shared passes over the
+rows, and forests are ``pyspark.ml`` fits.  Only model parameters and their
+sums (a few numbers per fold and pair of features) reach the driver.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.operators.ordering import pair_auc, rank_in_group
+from claimlens.operators.sums import summed
 
 N_FOLDS = 5
 LOGISTIC_L2 = 1e-4
@@ -270,44 +273,78 @@ def fit_converged(estimator, rows: DataFrame):
     return model
 
 
-def fold_models(rows: DataFrame, features: list[str], estimator_factory,
-                stats: dict[int, FoldStats] | None = None) -> dict:
-    """For each fold a model of the other folds; the fits run side by side.
-
-    With ``stats`` the features are standardised with the training rows' statistics.
-    """
-    def fitted(f: int):
-        inputs = scaled_columns(features, *scaling(stats[f].train)) if stats else [F.col(c) for c in features]
-        return fit_converged(estimator_factory(), _vectorised(rows.where(F.col("fold") != f), inputs))
-
+def forest_scores(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Scores of each fold's rows under a random forest of the other folds; the fits run side by side."""
+    inputs = _vectorised(rows, [F.col(c) for c in features])
     folds = range(1, N_FOLDS + 1)
     with ThreadPool(N_FOLDS) as pool:
-        return dict(zip(folds, pool.map(fitted, folds)))
+        forests = pool.map(lambda fold: forest().fit(inputs.where(F.col("fold") != fold)), folds)
+    parts = [
+        model.transform(inputs.where(F.col("fold") == fold)).select(
+            *KEYS, "fold", "died", vector_to_array("probability")[1].alias("score")
+        )
+        for fold, model in zip(folds, forests)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
 
+# -- logistic models of all folds ---------------------------------------------------------
 
-def held_out_scores(models: dict, rows: DataFrame, features: list[str],
-                    stats: dict[int, FoldStats] | None = None, test_scaling: str = "train") -> DataFrame:
-    """Scores of each fold's rows under the model of the other folds.
 
-    With ``stats`` a fold is standardised with the training rows' statistics,
-    or with its own for ``test_scaling='own'``.
+def logistic_weights(
+    rows: DataFrame, features: list[str], stats: dict[int, FoldStats], scalings: tuple[bool, ...] = (False,)
+) -> dict[bool, dict[int, np.ndarray]]:
+    """For each scaling and fold, the weights and intercept of the model trained on the other folds.
+
+    All models are fitted in the same passes over the rows.  The penalty
+    ``LOGISTIC_L2`` is on the weights of the features as they are, or as
+    standardised with the training rows' statistics; either way the weights
+    returned are those of the features as they are, the intercept that at
+    their means over all rows.  Training rows of one class have no minimiser:
+    the intercept is then infinite, which gives every row that class.
     """
-    parts = []
-    for f, model in models.items():
-        inputs = [F.col(c) for c in features]
-        if stats:
-            inputs = scaled_columns(features, *scaling(stats[f].train if test_scaling == "train" else stats[f].test))
-        parts.append(model.transform(_vectorised(rows.where(F.col("fold") == f), inputs)).select(
-            *KEYS, "fold", "died", vector_to_array("probability")[1].alias("score")
-        ))
-    return reduce(DataFrame.unionByName, parts)
+    everything = Moments.combine([st.test for st in stats.values()])
+    fits, penalties = [], []
+    weights: dict[bool, dict[int, np.ndarray]] = {scaled: {} for scaled in scalings}
+    for scaled in scalings:
+        for fold, st in stats.items():
+            classes = [c for c in (0, 1) if st.by_class[c].n]
+            if len(classes) == 2:
+                own = np.where(st.train.std > 0, st.train.var, 1.0) if scaled else np.ones(len(features))
+                fits.append((scaled, fold))
+                penalties.append(LOGISTIC_L2 * st.train.n * own)
+            else:
+                one_class = np.inf if classes == [1] else -np.inf
+                weights[scaled][fold] = np.append(np.zeros(len(features)), one_class)
+    if fits:
+        found = newton_fits(rows, features, np.array(penalties), [fold for _, fold in fits], everything)
+        for (scaled, fold), own in zip(fits, found):
+            weights[scaled][fold] = own
+    return weights
 
 
-def fitted_scores(rows: DataFrame, features: list[str], estimator_factory, scaled: bool = False,
-                  stats: dict[int, FoldStats] | None = None) -> DataFrame:
-    """Per fold, fit on the other folds and score the fold's rows."""
-    stats = (stats or fold_stats(rows, features)) if scaled else None
-    return held_out_scores(fold_models(rows, features, estimator_factory, stats), rows, features, stats)
+def logistic_scores(rows: DataFrame, features: list[str], scaled: bool = False,
+                    stats: dict[int, FoldStats] | None = None, weights: dict[int, np.ndarray] | None = None,
+                    test_scaling: str = "train") -> DataFrame:
+    """Score of each row from the logistic model of the other folds.
+
+    ``weights`` are those of ``logistic_weights`` if they are known already.
+    For ``test_scaling='own'`` a model trained on standardised features gets
+    test rows that are standardised with their own statistics.
+    """
+    stats = stats or fold_stats(rows, features)
+    weights = weights or logistic_weights(rows, features, stats, (scaled,))[scaled]
+    centre = Moments.combine([st.test for st in stats.values()]).mean
+    score = F.lit(None).cast("double")
+    for fold, own in weights.items():
+        inputs = [F.col(c) for c in features]
+        if test_scaling == "own":
+            # Where a row would lie among the training rows, had it the same standardised value there.
+            (mean, std), (to_mean, to_std) = scaling(stats[fold].test), scaling(stats[fold].train)
+            inputs = [x * float(s) + float(m) for x, s, m in zip(standardised(features, mean, std), to_std, to_mean)]
+        terms = [(x - float(m)) * float(w) for x, m, w in zip(inputs, centre, own)]
+        score = F.when(F.col("fold") == fold, sigmoid(sum(terms, F.lit(float(own[-1]))))).otherwise(score)
+    return rows.select(*KEYS, "fold", "died", score.alias("score"))
 
 
 # -- evaluation -----------------------------------------------------------------------------
@@ -315,7 +352,7 @@ def fitted_scores(rows: DataFrame, features: list[str], estimator_factory, scale
 
 def fold_auc(scores: DataFrame) -> DataFrame:
     """AUC per fold, and the all-zero baseline (0.5 with both classes, else null)."""
-    auc = pair_auc(scores, ["fold"], "score", "died")
+    auc = pair_auc(scores, "fold", "score", "died")
     return auc.select(
         F.col("fold").cast("int").alias("fold"),
         "auc",
@@ -325,41 +362,50 @@ def fold_auc(scores: DataFrame) -> DataFrame:
     )
 
 
-def summarise(fold_aucs: DataFrame, model: str, scaled: bool) -> DataFrame:
-    """Unweighted means over folds of the model and baseline AUC, and the gain."""
-    return fold_aucs.agg(
+def mean_aucs(scores: list[DataFrame]) -> DataFrame:
+    """(place, mean_auc, mean_baseline) for each set of scores: unweighted means over its folds.
+
+    All sets go through one AUC computation.
+    """
+    placed = [
+        s.select((F.lit(place * (N_FOLDS + 1)) + F.col("fold")).alias("cell"), "died", "score")
+        for place, s in enumerate(scores)
+    ]
+    aucs = fold_auc(reduce(DataFrame.unionByName, placed).withColumnRenamed("cell", "fold"))
+    place = F.floor(F.col("fold") / (N_FOLDS + 1)).cast("int")
+    means = aucs.groupBy(place.alias("place")).agg(
         F.avg("auc").alias("mean_auc"), F.avg("baseline_auc").alias("mean_baseline")
-    ).select(
-        F.lit(model).alias("model"),
-        F.lit(scaled).alias("scaled"),
-        "mean_auc",
-        "mean_baseline",
-        (F.col("mean_auc") - F.col("mean_baseline")).alias("gain"),
     )
+    every = scores[0].sparkSession.range(len(scores)).select(F.col("id").cast("int").alias("place"))
+    return every.join(means, "place", "left")
 
 
 MODEL_RUNS = (("naive_bayes", False), ("naive_bayes", True), ("logistic", False),
               ("logistic", True), ("random_forest", False))
 
 
-def model_scores(rows: DataFrame, features: list[str], model: str, scaled: bool, stats=None) -> DataFrame:
+def model_scores(rows: DataFrame, features: list[str], model: str, scaled: bool, stats=None, weights=None) -> DataFrame:
     if model == "naive_bayes":
         return naive_bayes_scores(rows, features, scaled, stats)
     if model == "logistic":
-        return fitted_scores(rows, features, logistic, scaled, stats)
+        return logistic_scores(rows, features, scaled, stats, weights and weights[scaled])
     if model == "random_forest":
-        return fitted_scores(rows, features, forest, scaled, stats)
+        return forest_scores(rows, features)
     raise ValueError(f"unknown model {model!r}")
 
 
 def cross_validated_report(rows: DataFrame, features: list[str], runs=MODEL_RUNS) -> DataFrame:
     """One row per (model, scaled): mean fold AUC, mean baseline and gain."""
     stats = fold_stats(rows, features)
-    parts = [summarise(fold_auc(model_scores(rows, features, m, s, stats)), m, s) for m, s in runs]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    scalings = tuple(scaled for model, scaled in runs if model == "logistic")
+    weights = logistic_weights(rows, features, stats, scalings) if scalings else None
+    means = mean_aucs([model_scores(rows, features, *run, stats, weights) for run in runs])
+    names = rows.sparkSession.createDataFrame(
+        [(place, *run) for place, run in enumerate(runs)], "place int, model string, scaled boolean"
+    )
+    return names.join(means, "place").select(
+        "model", "scaled", "mean_auc", "mean_baseline", (F.col("mean_auc") - F.col("mean_baseline")).alias("gain")
+    )
 
 
 def standardized_long(rows: DataFrame, features: list[str]) -> DataFrame:
@@ -373,7 +419,7 @@ def standardized_long(rows: DataFrame, features: list[str]) -> DataFrame:
 def feature_auc(rows: DataFrame, features: list[str]) -> DataFrame:
     """Exact AUC of each feature used alone as the score, over all rows."""
     long = rows.unpivot([*KEYS, "died"], features, "feature", "value")
-    auc = pair_auc(long, ["feature"], "value", "died")
+    auc = pair_auc(long, "feature", "value", "died")
     return auc.select("feature", "auc", (F.col("n_positive") + F.col("n_negative")).alias("n_rows"))
 
 
@@ -406,85 +452,82 @@ def forest_importances(rows: DataFrame, features: list[str]) -> DataFrame:
     )
 
 
-def _newton_terms(rows: DataFrame, features: list[str], mean, std, w: np.ndarray):
-    """Summed loss, gradient and Hessian of the log loss at ``w`` (no penalty).
+def _newton_terms(rows: DataFrame, features: list[str], mean, std, weights: np.ndarray, held_out: list[int | None]):
+    """Summed loss, gradient and Hessian of the log loss of each model at its weights (no penalty).
 
-    Each partition adds up its Arrow batches with numpy; Spark adds the
-    partitions' sums position by position, so only (d + 1)^2 numbers come back.
+    One pass over the rows serves all models; each leaves out the rows of its
+    ``held_out`` fold, None for none.  Only (d + 1)^2 numbers a model come back.
     """
-    d = len(features)
-    mean, std, w = [float(x) for x in mean], [float(x) for x in std], [float(x) for x in w]
-
-    def partial(batches):
-        import numpy as np
-        import pandas as pd
-
-        total = np.zeros(1 + (d + 1) + (d + 1) ** 2)
-        for pdf in batches:
-            z = (pdf[features].to_numpy(float) - np.array(mean)) / np.array(std)
-            z = np.c_[z, np.ones(len(z))]
-            y = pdf["died"].to_numpy(float)
-            eta = z @ np.array(w)
-            prob = 1.0 / (1.0 + np.exp(-eta))
-            loss = float(np.sum(np.logaddexp(0.0, eta) - y * eta))
-            grad = z.T @ (prob - y)
-            hess = (z.T * (prob * (1.0 - prob))) @ z
-            total += np.r_[loss, grad, hess.ravel()]
-        yield pd.DataFrame({"v": [total.tolist()]})
-
-    schema = "v array<double>"
-    parts = rows.select("died", *features).mapInPandas(partial, schema)
-    sums = (
-        parts.select(F.posexplode("v").alias("i", "x"))
-        .groupBy("i")
-        .agg(F.sum("x").alias("x"))
-        .collect()
-    )
-    v = np.zeros(1 + (d + 1) + (d + 1) ** 2)
-    for r in sums:
-        v[r["i"]] = r["x"]
-    return v[0], v[1 : d + 2], v[d + 2 :].reshape(d + 1, d + 1)
+    n_models, d = weights.shape
+
+    def partial(batch: pa.RecordBatch) -> np.ndarray:
+        z = np.stack([batch.column(f).to_numpy() for f in features] + [np.ones(len(batch))], axis=1)
+        z[:, :-1] = (z[:, :-1] - mean) / std
+        y = batch.column("died").to_numpy().astype(float)
+        eta = z @ weights.T
+        prob = 1.0 / (1.0 + np.exp(-eta))
+        total = np.zeros((n_models, 1 + d + d * d))
+        for at, fold in enumerate(held_out):
+            used = np.ones(len(y)) if fold is None else (batch.column("fold").to_numpy() != fold).astype(float)
+            p, own = prob[:, at], eta[:, at]
+            total[at, 0] = used @ (np.logaddexp(0.0, own) - y * own)
+            total[at, 1 : 1 + d] = z.T @ (used * (p - y))
+            total[at, 1 + d :] = ((z.T * (used * p * (1.0 - p))) @ z).ravel()
+        return total.ravel()
+
+    fold = ["fold"] if any(f is not None for f in held_out) else []
+    sums = summed(rows.select("died", *fold, *features), partial, n_models * (1 + d + d * d))
+    sums = sums.reshape(n_models, 1 + d + d * d)
+    return sums[:, 0], sums[:, 1 : 1 + d], sums[:, 1 + d :].reshape(n_models, d, d)
+
+
+def newton_fits(rows: DataFrame, features: list[str], penalties: np.ndarray, held_out: list[int | None],
+                stats: Moments, start: np.ndarray | None = None, max_passes: int = 200, tol: float = 1e-6) -> np.ndarray:
+    """A row of weights for each row of ``penalties``, and last its unpenalised intercept at the features' means.
+
+    Each minimises the summed log loss over the rows outside its ``held_out``
+    fold plus half the sum of penalty times squared weight, by damped Newton
+    steps from ``start`` (such weights, else zero).  Every pass over the rows
+    moves all models that are not done: one whose step was too long tries half
+    of it, the others take their next step.  ``stats`` centre and scale the
+    features inside for conditioning; a constant feature gets weight 0.
+    """
+    mean, std = scaling(stats)
+    live = np.flatnonzero(std > 0)
+    names, m, s = [features[i] for i in live], mean[live], std[live]
+    penalty = np.c_[penalties[:, live] / s**2, np.zeros(len(penalties))]
+    trial = np.zeros_like(penalty) if start is None else np.c_[start[:, live] * s, start[:, -1]]
+    reached, value = trial.copy(), np.full(len(trial), np.inf)
+    step, slope, length = np.zeros_like(trial), np.zeros(len(trial)), np.ones(len(trial))
+    todo = list(range(len(trial)))
+    for _ in range(max_passes):
+        sums = _newton_terms(rows, names, m, s, trial[todo], [held_out[k] for k in todo])
+        for k, loss, gradient, hessian in zip(list(todo), *sums):
+            now = loss + 0.5 * float(penalty[k] @ trial[k] ** 2)
+            rounding = 1e-12 * abs(now)
+            if now <= value[k] + 1e-4 * length[k] * slope[k] + rounding or length[k] < 1e-6:
+                gradient = gradient + penalty[k] * trial[k]
+                step[k] = np.linalg.solve(hessian + np.diag(penalty[k]), gradient)
+                slope[k] = -float(gradient @ step[k])
+                reached[k], value[k], length[k] = trial[k], now, 1.0
+                if np.max(np.abs(step[k])) < tol:  # the error after a step is about its square
+                    reached[k] -= step[k]
+                    todo.remove(k)
+            else:
+                length[k] /= 2
+            trial[k] = reached[k] - length[k] * step[k]
+        if not todo:
+            weights = np.zeros((len(trial), len(features) + 1))
+            weights[:, live], weights[:, -1] = reached[:, :-1] / s, reached[:, -1]
+            return weights
+    raise RuntimeError(f"the logistic fits did not converge in {max_passes} passes")
 
 
 def newton_logistic(rows: DataFrame, features: list[str], l2: float, stats: Moments | None = None,
-                    start: np.ndarray | None = None, max_iter: int = 100, tol: float = 1e-9) -> np.ndarray:
-    """Weights (original feature scale) minimising the summed log loss plus
-    ``l2 / 2 * |w|^2``, and last the unpenalised intercept at the features'
-    means: damped Newton steps, each step one distributed pass, from ``start``
-    (such weights, else zero).  Features are centred and scaled inside for
-    conditioning; a constant feature gets weight 0.
-    """
+                    start: np.ndarray | None = None) -> np.ndarray:
+    """Weights and intercept of one model of all rows, with the same penalty on every weight."""
     stats = stats or block_moments(rows.withColumn("_all", F.lit(1)), features, ["_all"])[(1,)]
-    mean, std = scaling(stats)
-    live = [i for i, s in enumerate(std) if s > 0]
-    names = [features[i] for i in live]
-    m, s = mean[live], std[live]
-    penalty = np.r_[l2 / s**2, 0.0]
-
-    def objective(loss, w):
-        return loss + 0.5 * float(np.sum(penalty * w * w))
-
-    w = np.zeros(len(live) + 1) if start is None else np.r_[start[live] * s, start[-1]]
-    loss, grad, hess = _newton_terms(rows, names, m, s, w)
-    for _ in range(max_iter):
-        g = grad + penalty * w
-        step = np.linalg.solve(hess + np.diag(penalty), g)
-        current = objective(loss, w)
-        t = 1.0
-        while True:
-            trial = w - t * step
-            t_loss, t_grad, t_hess = _newton_terms(rows, names, m, s, trial)
-            if objective(t_loss, trial) <= current + 1e-4 * t * float(g @ -step) or t < 1e-6:
-                break
-            t *= 0.5
-        w, loss, grad, hess = trial, t_loss, t_grad, t_hess
-        if np.max(np.abs(t * step)) < tol:
-            break
-    else:
-        raise RuntimeError(f"the logistic fit did not converge in {max_iter} steps")
-    weights = np.zeros(len(features) + 1)
-    weights[live], weights[-1] = w[:-1] / s, w[-1]
-    return weights
+    return newton_fits(rows, features, np.full((1, len(features)), l2), [None], stats, None if start is None else start[None])[0]
 
 
 def recursive_feature_elimination(rows: DataFrame, features: list[str], keep: int = 10) -> DataFrame:

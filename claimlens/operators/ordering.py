@@ -1,70 +1,24 @@
-"""Running totals along a global order, computed without a single-task window.
+"""Ranks and ROC AUC along a global order, without a task that sees the whole order.
 
 A window ordered over a whole class or fold runs in one task.  Here the rows
-are range-partitioned on (group, order) so every partition holds a contiguous
-slice of the order; totals inside a partition come from a window over that
-partition alone, and each partition's offset from a small table of partition
-totals (at most partitions x groups rows, so its broadcast is bounded).  The
-partitioned rows are written once to the shared work folder, which both fixes
-their partition assignment and cuts the lineage.
+are range-partitioned on (group, order), so every partition holds a contiguous
+slice of the order; each works on its slice alone, and a table of at most
+partitions x groups rows holds what the slices before it add.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from claimlens.session import materialize
 
 
-def running_totals(
-    df: DataFrame,
-    group_cols: list[str],
-    order_cols: list[str],
-    value_cols: list[str],
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Adds ``<value>_before``: the sum of ``value`` over the rows of the same
-    group that come strictly before each row in ``order_cols`` order.
-
-    The order must be unique within a group.  The range-partitioned rows,
-    with their in-partition totals, are stored before the partition offsets
-    are derived from them: range bounds come from sampling, so the assignment
-    must be fixed once rather than recomputed per branch.
-    """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group_cols, *order_cols]
-    ranged = df.repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id())
-    in_part = Window.partitionBy("_part", *group_cols)
-    before = in_part.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.select(
-        "*",
-        *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_local_{v}") for v in value_cols],
-        *[F.sum(v).over(in_part).alias(f"_part_{v}") for v in value_cols],
-    )
-    local = materialize(local, "ranged-rows")
-    part_totals = local.groupBy(*group_cols, "_part").agg(
-        *[F.first(f"_part_{v}").alias(f"_part_{v}") for v in value_cols]
-    )
-    earlier_parts = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = part_totals.select(
-        *group_cols,
-        "_part",
-        *[
-            F.coalesce(F.sum(f"_part_{v}").over(earlier_parts), F.lit(0)).alias(f"_offset_{v}")
-            for v in value_cols
-        ],
-    )
-    joined = local.join(F.broadcast(offsets), [*group_cols, "_part"])
-    return joined.select(
-        *df.columns,
-        *[(F.col(f"_local_{v}") + F.col(f"_offset_{v}")).alias(f"{v}_before") for v in value_cols],
-    )
-
-
 def rank_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str]) -> DataFrame:
     """Adds ``rank``: 1-based position of each row within its group's order.
 
@@ -92,29 +46,85 @@ def share_of_pairs(wins: str, positives: str, negatives: str) -> Column:
     return F.when(pairs > 0, F.col(wins) / pairs).cast("double")
 
 
-def pair_auc(df: DataFrame, group_cols: list[str], score_col: str, label_col: str) -> DataFrame:
+def pair_auc(df: DataFrame, group_col: str, score_col: str, label_col: str) -> DataFrame:
     """Exact ROC AUC per group: the share of (label 1, label 0) pairs where the
     positive row scores higher, a tie counting one half.
 
-    Null when a group lacks either class.  Rows are first counted per distinct
-    score, so the ordered step runs on distinct scores only.
+    Null when a group lacks either class.  A null score ranks lowest and NaN
+    highest.  Rows of equal score are counted together before they are
+    shuffled, once, into the order of their scores; along it every partition
+    takes running sums of its own.
     """
-    counts = df.groupBy(*group_cols, score_col).agg(
-        F.count_if(F.col(label_col) == 1).cast("bigint").alias("_pos"),
-        F.count_if(F.col(label_col) == 0).cast("bigint").alias("_neg"),
+    score = F.coalesce(F.nanvl(F.col(score_col).cast("double"), F.lit(float("inf"))), F.lit(float("-inf")))
+    labelled = df.select(
+        F.col(group_col).alias("group"),
+        score.alias("score"),
+        (F.col(label_col) == 1).cast("bigint").alias("positives"),
+        (F.col(label_col) == 0).cast("bigint").alias("negatives"),
+    ).na.fill(0, ["positives", "negatives"])
+    group = StructField("group", df.schema[group_col].dataType)
+    sums = [StructField("positives", LongType()), StructField("negatives", LongType())]
+    # Stored, as finding the bounds of the ranges reads the counts once more.
+    counts = materialize(
+        labelled.mapInArrow(_counted, StructType([group, StructField("score", DoubleType()), *sums])), "score-counts"
+    )
+    in_order = counts.repartitionByRange("group", "score").sortWithinPartitions("group", "score")
+    slices = in_order.mapInArrow(
+        _slice_wins, StructType([group, StructField("slice", IntegerType()), StructField("wins", DoubleType()), *sums])
     )
-    ordered = running_totals(counts, group_cols, [score_col], ["_neg"])
+    earlier = Window.partitionBy("group").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("negatives").over(earlier), F.lit(0)).cast("double")
     return (
-        ordered.groupBy(*group_cols)
-        .agg(
-            F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") * 0.5)).alias("_wins"),
-            F.sum("_pos").alias("_p"),
-            F.sum("_neg").alias("_n"),
-        )
-        .select(
-            *group_cols,
-            share_of_pairs("_wins", "_p", "_n").alias("auc"),
-            F.col("_p").alias("n_positive"),
-            F.col("_n").alias("n_negative"),
-        )
+        slices.withColumn("wins", F.col("wins") + F.col("positives") * below)
+        .groupBy(F.col("group").alias(group_col))
+        .agg(F.sum("wins").alias("wins"), F.sum("positives").alias("n_positive"), F.sum("negatives").alias("n_negative"))
+        .select(group_col, share_of_pairs("wins", "n_positive", "n_negative").alias("auc"), "n_positive", "n_negative")
     )
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The positives and negatives of each group and score of a batch."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table.set_column(1, "score", pa.array(table.column("score").to_numpy() + 0.0))  # -0.0 becomes 0.0
+        sums = table.group_by(["group", "score"]).aggregate([("positives", "sum"), ("negatives", "sum")])
+        columns = [sums.column(name) for name in ("group", "score", "positives_sum", "negatives_sum")]
+        yield from pa.table(columns, table.column_names).to_batches()
+
+
+def _slice_wins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each group's wins within a sorted partition, and its positives and negatives there."""
+    from pyspark import TaskContext
+
+    settled: dict = {}  # group -> wins, positives and negatives below the last score
+    last: dict = {}  # group -> last score, whose ties may go on in the next batch, with its counts
+    for batch in batches:
+        groups = batch.column(0).dictionary_encode().indices.fill_null(-1).to_numpy()
+        columns = [column.to_numpy() for column in batch.columns[1:]]
+        for rows in np.split(np.arange(len(groups)), np.flatnonzero(np.diff(groups)) + 1):
+            if not len(rows):
+                continue
+            group = batch.column(0)[int(rows[0])].as_py()
+            score, positives, negatives = (column[rows] for column in columns)
+            held = last.get(group, (score[0], 0, 0))
+            score, positives, negatives = (np.append(a, b) for a, b in zip(held, (score, positives, negatives)))
+            firsts = np.append(0, np.flatnonzero(score[1:] != score[:-1]) + 1)
+            positives, negatives = np.add.reduceat(positives, firsts), np.add.reduceat(negatives, firsts)
+            last[group] = score[-1], positives[-1], negatives[-1]
+            settled[group] = _with_wins(settled.get(group, (0.0, 0, 0)), positives[:-1], negatives[:-1])
+    for group, (_, positives, negatives) in last.items():
+        settled[group] = _with_wins(settled[group], np.array([positives]), np.array([negatives]))
+    if settled:
+        wins, positives, negatives = zip(*settled.values())
+        part = pa.array([TaskContext.get().partitionId()] * len(settled), pa.int32())
+        columns = [pa.array(list(settled), batch.column(0).type), part, pa.array(wins, pa.float64())]
+        columns += [pa.array(map(int, counts), pa.int64()) for counts in (positives, negatives)]
+        yield pa.RecordBatch.from_arrays(columns, ["group", "slice", "wins", "positives", "negatives"])
+
+
+def _with_wins(so_far: tuple, positives: np.ndarray, negatives: np.ndarray) -> tuple:
+    """Adds further scores, in rising order, to (wins, positives, negatives)."""
+    wins, all_positives, all_negatives = so_far
+    below = all_negatives + np.cumsum(negatives) - negatives
+    gained = float((positives * (below + negatives / 2)).sum())
+    return wins + gained, all_positives + positives.sum(), all_negatives + negatives.sum()

@@ -70,7 +70,7 @@ def naive_bayes_cv_auc(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def logistic_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Out-of-fold scores of the L2-penalised logistic model, unscaled features."""
-    return ml.fitted_scores(_model_rows(spark, source_dir), FEATURES, ml.logistic)
+    return ml.logistic_scores(_model_rows(spark, source_dir), FEATURES)
 
 
 def logistic_cv_auc(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def logistic_cv_auc(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def forest_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Out-of-fold scores of a seeded random forest (10 trees, depth up to 15)."""
-    return ml.fitted_scores(_model_rows(spark, source_dir), FEATURES, ml.forest)
+    return ml.forest_scores(_model_rows(spark, source_dir), FEATURES)
 
 
 def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,25 +123,15 @@ def per_split_scaling_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean AUC with test folds scaled by training statistics versus their own."""
     rows = _model_rows(spark, source_dir)
     stats = ml.fold_stats(rows, FEATURES)
-    fitted = ml.fold_models(rows, FEATURES, ml.logistic, stats)
-    scorers = {
-        "naive_bayes": lambda choice: ml.naive_bayes_scores(rows, FEATURES, True, stats, choice),
-        "logistic": lambda choice: ml.held_out_scores(fitted, rows, FEATURES, stats, choice),
-    }
-    parts = []
-    for model, scores in scorers.items():
-        means = {c: ml.fold_auc(scores(c)).agg(F.avg("auc").alias(c)) for c in ("train", "own")}
-        parts.append(
-            means["train"].unionByName(means["own"], allowMissingColumns=True)
-            .agg(F.max("train").alias("mean_auc_train_stats"), F.max("own").alias("mean_auc_own_stats"))
-            .select(
-                F.lit(model).alias("model"),
-                "mean_auc_train_stats",
-                "mean_auc_own_stats",
-                (F.col("mean_auc_own_stats") - F.col("mean_auc_train_stats")).alias("difference"),
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    weights = ml.logistic_weights(rows, FEATURES, stats, (True,))[True]
+    choices = ("train", "own")
+    scores = [ml.naive_bayes_scores(rows, FEATURES, True, stats, choice) for choice in choices]
+    scores += [ml.logistic_scores(rows, FEATURES, True, stats, weights, choice) for choice in choices]
+    model = F.when(F.col("place") < 2, "naive_bayes").otherwise("logistic")
+    mean_of = lambda choice: F.max(F.when(F.col("place") % 2 == choices.index(choice), F.col("mean_auc")))
+    means = ml.mean_aucs(scores).groupBy(model.alias("model"))
+    means = means.agg(*[mean_of(choice).alias(f"mean_auc_{choice}_stats") for choice in choices])
+    return means.withColumn("difference", F.col("mean_auc_own_stats") - F.col("mean_auc_train_stats"))
 
 
 def feature_auc_screen(spark: SparkSession, source_dir: str) -> DataFrame:

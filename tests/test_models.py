@@ -38,7 +38,7 @@ def test_ranks_follow_the_order_within_each_group(spark):
 def test_pair_auc_with_ties(spark):
     df = spark.createDataFrame([(1, 0.1, 0), (1, 0.4, 0), (1, 0.4, 1), (1, 0.8, 1), (2, 0.0, 0), (2, 0.0, 1),
                                 (3, 0.5, 1)], "g int, s double, y int")
-    got = {r.g: r.auc for r in pair_auc(df, ["g"], "s", "y").collect()}
+    got = {r.g: r.auc for r in pair_auc(df, "g", "s", "y").collect()}
     assert got[1] == pytest.approx(0.875) and got[2] == pytest.approx(0.5) and got[3] is None
 
 
@@ -188,3 +188,49 @@ def test_risk_model_scores_equal_a_direct_fit(spark):
         w -= np.linalg.solve((z.T * (p * (1 - p))) @ z / 300 + penalty, z.T @ (p - y) / 300 + penalty @ w)
     assert np.allclose(got, 1 / (1 + np.exp(-z @ w)), rtol=1e-3)
     assert risk_pipeline(rows.where("died = 1"), ["a", "b"]) is None
+
+
+def test_auc_of_many_slices_equals_all_pairs(spark):
+    """Ties reach over batches and partitions; null ranks lowest and NaN highest."""
+    rng = np.random.default_rng(8)
+    odd = [None, float("nan"), float("inf"), float("-inf"), -0.0, 0.0]
+    rows = [(int(rng.integers(0, 3)), odd[k % 6] if k % 9 == 0 else float(rng.integers(-4, 5)), int(rng.random() < 0.3))
+            for k in range(600)] + [(None, 1.0, 1), (None, 0.0, 0), (1, 2.0, None)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        df = spark.createDataFrame(rows, "g int, s double, y int").repartition(4)
+        got = {r.g: r.auc for r in pair_auc(df, "g", "s", "y").collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    place = lambda s: -math.inf if s is None else math.inf if math.isnan(s) else s
+    for g in (0, 1, 2, None):
+        scores = {y: [place(s) for h, s, z in rows if h == g and z == y] for y in (0, 1)}
+        wins = sum((p > n) + (p == n) / 2 for p in scores[1] for n in scores[0])
+        assert got[g] == pytest.approx(wins / len(scores[0]) / len(scores[1]))
+
+
+def test_scaled_and_plain_models_of_all_folds_share_their_passes(spark, monkeypatch):
+    rows, X, y = synthetic(spark)
+    rows = rows.withColumn("same", F.lit(4.0))
+    features, passes, terms = ["x1", "x2", "x3", "same"], [], ml._newton_terms
+    monkeypatch.setattr(ml, "_newton_terms", lambda *a: passes.append(len(a[-1])) or terms(*a))
+    stats = ml.fold_stats(rows, features)
+    weights = ml.logistic_weights(rows, features, stats, (False, True))
+    assert passes[0] == 10 and len(passes) < 15
+    pdf = rows.toPandas().sort_values("patient_id")
+    fold, Xs, ys = pdf.fold.to_numpy(), pdf[["x1", "x2", "x3"]].to_numpy(), pdf.died.to_numpy()
+    for own in ("train", "own"):
+        got = ml.logistic_scores(rows, features, True, stats, weights[True], own).toPandas().sort_values("patient_id")
+        for f in range(1, 6):
+            train, test = Xs[fold != f], Xs[fold == f]
+            by = train if own == "train" else test
+            z, z_test = (train - train.mean(0)) / train.std(0), (test - by.mean(0)) / by.std(0)
+            expected = numpy_logistic(z, ys[fold != f], z_test, 1e-4)
+            assert np.abs(got.score.to_numpy()[fold == f] - expected).max() < 1e-6
+
+
+def test_training_rows_of_one_class_give_that_class(spark):
+    rows = spark.createDataFrame([(f"p{k}", 1, int(k == 3), 1 + (k == 3), float(k)) for k in range(8)],
+                                 "patient_id string, period int, died int, fold int, x double")
+    got = {r.patient_id: r.score for r in ml.logistic_scores(rows, ["x"]).collect()}
+    assert got == {f"p{k}": 0.0 if k == 3 else 1.0 for k in range(8)}
