@@ -8,16 +8,21 @@ partitions x groups rows holds what the slices before it add.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from claimlens.session import materialize
 
+# The tasks get this module's functions as code, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def rank_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str]) -> DataFrame:
     """Adds ``rank``: 1-based position of each row within its group's order.
