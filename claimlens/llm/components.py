@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     current, before = materialize(ends.distinct(), "links"), None
     while (now := _signature(current)) != before:
         before = now
-        current = materialize(_tie_smaller(_tie_larger(current)), "links")
+        current = materialize(_tie_smaller(materialize(_tie_larger(current), "links")), "links")
     lows = current.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return current.select("node", F.col("low").alias("component")).unionByName(lows)
 
@@ -36,12 +36,13 @@ def _tie_larger(links: DataFrame) -> DataFrame:
     both = links.select(F.col("node").alias("at"), F.col("low").alias("near")).unionByName(
         links.select(F.col("low").alias("at"), F.col("node").alias("near"))
     )
-    lowest = both.groupBy("at").agg(F.least(F.min("near"), F.col("at")).alias("low"))
+    # Stored, so that Spark sees plain tables and can split a node that many links share; so below.
+    lowest = materialize(both.groupBy("at").agg(F.least(F.min("near"), F.col("at")).alias("low")), "lowest")
     return both.where("near > at").join(lowest, "at").select(F.col("near").alias("node"), "low").distinct()
 
 
 def _tie_smaller(links: DataFrame) -> DataFrame:
     """Every node and its smaller neighbours are linked to the smallest of these."""
-    lowest = links.groupBy("node").agg(F.min("low").alias("lowest"))
+    lowest = materialize(links.groupBy("node").agg(F.min("low").alias("lowest")), "lowest")
     moved = links.join(lowest, "node").where("low > lowest").select(F.col("low").alias("node"), "lowest")
     return moved.unionByName(lowest).distinct().withColumnRenamed("lowest", "low")

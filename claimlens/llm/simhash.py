@@ -5,22 +5,19 @@ of its word shingles, so documents that share most shingles differ in few bits.
 Documents are linked when their fingerprints differ in at most ``max_bits``
 bits, and linked documents form groups.
 
-Fingerprints are searched through vantage-point trees.  A node holds a vantage
-value and a radius: fingerprints up to the radius go inside, those beyond the
-radius less the search distance go outside, and those in between go to both
-sides, so the triangle inequality guarantees that any close pair meets in some
-leaf.  Unrelated 64-bit fingerprints all lie about 32 bits apart, where whole
-distances separate little.  The trees therefore measure distance on bit fields:
-with ``f`` fields, two fingerprints within ``max_bits`` bits are within
-``max_bits // f`` bits on at least one, and a small search distance prunes well.
-The trees only decide which fingerprints are compared; every comparison is on
-all 64 bits.
+The 64 bits are cut into two fields more than ``max_bits``, so close
+fingerprints have at least two whole fields in common.  Every fingerprint goes to
+one shard for each pair of its fields, however many fingerprints there are, and
+close ones meet in a shard.  Within a shard they are searched through a
+vantage-point tree: a node links its vantage value to the fingerprints near it
+and parts the rest by their distance to it.  Those up to the radius go inside,
+those beyond the radius less ``max_bits`` go outside, and those in between to
+both, so by the triangle inequality close ones stay together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -83,8 +80,7 @@ def near_duplicates(
     text_col: str = "text",
     shingle_words: int = 4,
     max_bits: int = 4,
-    leaf_size: int = 1000,
-    fields: int = 3,
+    slice_rows: int = 1 << 14,
 ) -> DataFrame:
     """Fingerprint and group of every document: (id, simhash, component_id).
 
@@ -92,12 +88,15 @@ def near_duplicates(
     document's own included.  There is one row for each input row.  Rows
     without an id link others like any row; their group is null if no member
     has an id.  Texts without words form one group.
+
+    Shards of more than ``slice_rows`` fingerprints are cut into slices, and
+    every two slices are searched together.
     """
     prints = materialize(
         docs.select(F.col(id_col), simhash(F.col(text_col), shingle_words).alias("simhash")), "simhash"
     )
     distinct = materialize(prints.groupBy("simhash").agg(F.min(id_col).alias("first_id")), "distinct")
-    members = connected_components(_links(distinct.select("simhash"), max_bits, leaf_size, fields))
+    members = connected_components(_links(distinct.select("simhash"), max_bits, slice_rows))
     grouped = distinct.join(members, distinct.simhash == members.node).groupBy("component")
     first = grouped.agg(F.min("first_id").alias("group_first"))
     linked = members.join(first, "component").select(F.col("node").alias("simhash"), "group_first")
@@ -108,135 +107,93 @@ def near_duplicates(
     return prints.join(materialize(groups, "groups"), "simhash").select(id_col, "simhash", "component_id")
 
 
-@dataclass
-class VantageTree:
-    """Nodes in arrays; a leaf has radius -1 and its number of slices in ``inside``."""
-
-    mask: np.uint64
-    reach: int
-    vantage: np.ndarray
-    radius: np.ndarray
-    inside: np.ndarray
-    outside: np.ndarray
-
-    def route(self, prints: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(leaf, slices of the leaf, positions of the fingerprints that it gets)."""
-        todo = [(0, np.arange(len(prints)))]
-        while todo:
-            node, rows = todo.pop()
-            if not len(rows):
-                continue
-            if self.radius[node] < 0:
-                yield node, int(self.inside[node]), rows
-                continue
-            away = np.bitwise_count((prints[rows] ^ self.vantage[node]) & self.mask)
-            todo.append((int(self.inside[node]), rows[away <= self.radius[node]]))
-            todo.append((int(self.outside[node]), rows[away + self.reach > self.radius[node]]))
-
-
-def build_tree(sample: np.ndarray, total: int, mask: int, reach: int, leaf_size: int) -> VantageTree:
-    """A tree whose leaves hold about ``leaf_size`` of ``total`` fingerprints like those of the sample.
-
-    A node is split at the median distance from one of its values.  Where no
-    split thins a crowded node out (many near copies), the leaf is cut into
-    slices, which are compared pair by pair.
-    """
-    mask, nodes = np.uint64(mask), []
-    scale = total / max(1, len(sample))
-
-    def grow(rows: np.ndarray) -> int:
-        at = len(nodes)
-        nodes.append(None)
-        if len(rows) * scale > leaf_size and len(rows) >= 8:
-            for vantage in rows[:: max(1, len(rows) // 3)][:3]:
-                away = np.bitwise_count((rows ^ vantage) & mask).astype(int)
-                radius = int(np.median(away))
-                sides = rows[away <= radius], rows[away + reach > radius]
-                if max(map(len, sides)) <= 0.85 * len(rows):
-                    nodes[at] = (vantage, radius, grow(sides[0]), grow(sides[1]))
-                    return at
-        slices = max(1, round(len(rows) * scale / (16 * leaf_size)))
-        nodes[at] = (np.uint64(0), -1, slices, 0)
-        return at
-
-    grow(sample)
-    vantage, radius, inside, outside = zip(*nodes)
-    return VantageTree(
-        mask, reach, np.array(vantage, np.uint64), np.array(radius), np.array(inside), np.array(outside)
-    )
+def _links(distinct: DataFrame, max_bits: int, slice_rows: int, task_rows: int = 100_000) -> DataFrame:
+    """(a, b) pairs of fingerprints that connect all that are within ``max_bits`` bits of each other."""
+    edges = [64 * field // (max_bits + 2) for field in range(max_bits + 3)]
+    fields = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    shared = [one | other for one, other in combinations(fields, 2)]
+    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
+    keys = [F.xxhash64(F.lit(number), F.expr(f"simhash & {signed(mask)}L")) for number, mask in enumerate(shared)]
+    routed = distinct.select("simhash", F.explode(F.array(*keys)).alias("shard"))
+    sizes = routed.groupBy("shard").agg(F.count("*").alias("n")).where(F.col("n") > slice_rows)
+    crowded = materialize(sizes.select("shard", F.ceil(F.col("n") / slice_rows).alias("slices")), "crowded-shards")
+    if not crowded.isEmpty():
+        own = F.pmod(F.xxhash64("simhash"), "slices")
+        blocks = F.transform(
+            F.sequence(F.lit(0), F.col("slices") - 1), lambda k: F.xxhash64("shard", F.least(k, own), F.greatest(k, own))
+        )
+        cut = F.when(F.col("slices").isNull(), F.array("shard")).otherwise(blocks)
+        routed = routed.join(crowded, "shard", "left").select("simhash", F.explode(cut).alias("shard"))
 
+    def searched(rows: pa.Table) -> pa.Table:
+        shards, prints = rows.column("shard").to_numpy(), rows.column("simhash").to_numpy().view(np.uint64)
+        return pa.table(dict(zip("ab", (x.view(np.int64) for x in close_links(shards, prints, max_bits)))))
 
-def _links(distinct: DataFrame, max_bits: int, leaf_size: int, fields: int) -> DataFrame:
-    """(a, b) pairs of fingerprints that connect all that are within ``max_bits`` bits of each other."""
-    total = distinct.count()
-    # The sample shapes the trees, not the result; at most 2**18 fingerprints reach the driver.
-    size = min(1 << 18, max(4096, total // 32))
-    picked = distinct.orderBy(F.xxhash64("simhash"), "simhash").limit(size).toPandas()["simhash"]
-    sample = picked.to_numpy(np.int64).view(np.uint64)
-    edges = np.linspace(0, 64, fields + 1).astype(int).tolist()
-    trees = [
-        build_tree(sample, total, (1 << high) - (1 << low), max_bits // fields, leaf_size)
-        for low, high in zip(edges, edges[1:])
-    ]
-
-    def to_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _joined(batches):
-            prints = batch.column(0).to_numpy().view(np.uint64)
-            for number, tree in enumerate(trees):
-                leaves, kept = [], []
-                for leaf, slices, rows in tree.route(prints):
-                    home = prints[rows] % np.uint64(slices)
-                    for other in range(slices):
-                        low, high = np.minimum(home, other), np.maximum(home, other)
-                        leaves.append(((leaf * fields + number) << 32) + (low * slices + high).astype(np.int64))
-                        kept.append(prints[rows])
-                if leaves:
-                    columns = [np.concatenate(leaves), np.concatenate(kept).view(np.int64)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["leaf", "simhash"])
-
-    def compared(leaf: pa.Table) -> pa.Table:
-        prints = np.unique(leaf.column("simhash").to_numpy().view(np.uint64))
-        return pa.table(dict(zip("ab", (x.view(np.int64) for x in chained(prints, max_bits)))))
-
-    routed = distinct.mapInArrow(to_leaves, "leaf bigint, simhash bigint")
-    return routed.groupBy("leaf").applyInArrow(compared, "a bigint, b bigint")
-
-
-def _joined(batches: Iterator[pa.RecordBatch], rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in fewer batches, as every batch passes through the whole tree."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= rows:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            held = []
-    if sum(map(len, held)):
-        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-
-
-def chained(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each fingerprint that has a close one, beside the first of its chain of close ones."""
-    block = max(1, (1 << 20) // max(1, len(prints)))
-    close = [
-        (np.bitwise_count(prints[at : at + block, None] ^ prints) <= max_bits).sum(axis=1) > 1
-        for at in range(0, len(prints), block)
-    ]
-    rest = prints[np.concatenate(close)] if close else prints
-    members, firsts = [], []
-    while len(rest):
-        first, rest, front = rest[0], rest[1:], rest[:1]
-        while len(front):
-            near = np.zeros(len(rest), bool)
-            for at in range(0, len(front), 64):
-                left = np.flatnonzero(~near)
-                differ = np.bitwise_count(front[at : at + 64, None] ^ rest[left])
-                near[left[(differ <= max_bits).any(axis=0)]] = True
-            front, rest = rest[near], rest[~near]
-            members.append(front)
-            firsts.append(np.full(len(front), first))
-    if not members:
-        return np.array([], np.uint64), np.array([], np.uint64)
-    return np.concatenate(members), np.concatenate(firsts)
+    # Most shards are small, so that many go to one group.
+    n_groups = max(1, -(-distinct.count() * len(shared) // task_rows))
+    return routed.groupBy(F.pmod("shard", F.lit(n_groups))).applyInArrow(searched, "a bigint, b bigint")
+
+
+def close_links(shards: np.ndarray, prints: np.ndarray, max_bits: int, leaf_size: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all close fingerprints of each shard, at most one for each of its fingerprints.
+
+    The trees of all shards grow side by side, a level at a time.  A node of
+    more than ``leaf_size`` fingerprints that no distance parts is a leaf, where
+    each is compared with all; smaller ones go on with one vantage value less.
+    """
+    prints, column = np.unique(prints, return_inverse=True)
+    node, rows = np.unique(shards, return_inverse=True)[1], column
+    component = np.arange(len(prints))
+    while len(rows):
+        order = np.argsort(node, kind="stable")
+        node, rows = node[order], rows[order]
+        starts = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+        sizes = np.diff(np.append(starts, len(node)))
+        first = np.repeat(starts, sizes)
+        away = np.bitwise_count(prints[rows] ^ prints[rows[first]]).astype(np.int64)
+        near = (away <= max_bits) & (away > 0)
+        component = joined(component, rows[near], rows[first][near])
+        # The vantage values are done; the rest is parted at the median of its distances.
+        number = np.repeat(np.arange(len(starts)), sizes)
+        by_distance = np.lexsort((away, number))
+        radius = away[by_distance][starts + sizes // 2][number]
+        rest = np.arange(len(node)) != first
+        inside, outside = rest & (away <= radius), rest & (away + max_bits > radius)
+        n_inside, n_outside = (np.bincount(number[side], minlength=len(sizes)) for side in (inside, outside))
+        parted = np.maximum(n_inside, n_outside) <= 0.85 * sizes
+        leaves = ~parted & (sizes > leaf_size)
+        for start, size in zip(starts[leaves], sizes[leaves]):
+            component = _compared(component, prints, rows[start : start + size], max_bits)
+        inside = np.where(parted[number], inside, rest & ~leaves[number])
+        outside &= parted[number]
+        node = np.concatenate([2 * number[inside], 2 * number[outside] + 1])
+        rows = np.concatenate([rows[inside], rows[outside]])
+    linked = component != np.arange(len(prints))
+    return prints[linked], prints[component[linked]]
+
+
+def _compared(component: np.ndarray, prints: np.ndarray, rows: np.ndarray, max_bits: int) -> np.ndarray:
+    """The components after all close ones of some rows are linked, compared block by block."""
+    block = max(1, (1 << 20) // len(rows))
+    for at in range(0, len(rows), block):
+        some = rows[at : at + block]
+        a, b = np.nonzero(np.bitwise_count(prints[some, None] ^ prints[rows]) <= max_bits)
+        component = joined(component, some[a], rows[b])
+    return component
+
+
+def joined(component: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The components, each named by its first member, after ``a`` and ``b`` are linked."""
+    while True:
+        one, other = component[a], component[b]
+        apart = one != other
+        if not apart.any():
+            return component
+        a, b, one, other = a[apart], b[apart], one[apart], other[apart]
+        component = component.copy()
+        np.minimum.at(component, np.maximum(one, other), np.minimum(one, other))
+        while (component != (further := component[component])).any():
+            component = further
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:

@@ -5,7 +5,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from claimlens.llm.components import connected_components
-from claimlens.llm.simhash import build_tree, chained, near_duplicates, one_per_group
+from claimlens.llm.simhash import _links, close_links, joined, near_duplicates, one_per_group
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 
 
@@ -37,7 +37,7 @@ def near_copies(seed, n):
 
 def test_groups_equal_brute_force(spark):
     texts = [*ODD_TEXTS, *near_copies(11, 6), prose(400, 12), prose(400, 12), *near_copies(13, 5), "x", *map(str, range(60))]
-    found = near_duplicates(documents(spark, texts, simhash="clash", component_id="clash"), leaf_size=10).collect()
+    found = near_duplicates(documents(spark, texts, simhash="clash", component_id="clash"), slice_rows=10).collect()
     found = {row.doc_id: row for row in found}
     prints = [fingerprint_plainly(t) for t in texts]
     assert [found[k].simhash & (2**64 - 1) for k in range(len(texts))] == prints
@@ -64,38 +64,58 @@ def test_one_document_of_each_group_stays(spark):
     assert one_per_group(docs.limit(0)).count() == 0
 
 
-def test_every_close_pair_meets_in_a_leaf():
+def links_plainly(shards, prints, max_bits):
+    """Each fingerprint's smallest one in its component, over close pairs that share a shard."""
+    values = sorted(set(prints))
+    links = [(a, b) for s, a in zip(shards, prints) for t, b in zip(shards, prints) if s == t and (a ^ b).bit_count() <= max_bits]
+    place = {value: value for value in values}
+    while moved := [(a, b) for a, b in links if place[a] > place[b]]:
+        for a, b in moved:
+            place[a] = min(place[a], place[b])
+    return place
+
+
+def components_of(members, firsts):
+    return dict(zip(members.tolist(), firsts.tolist()))
+
+
+def test_links_of_shards_equal_all_pairs():
+    """Loose and crowded shards, with trees that part and leaves that don't."""
     random = np.random.default_rng(3)
-    prints = random.integers(0, 2**63, 3000).astype(np.uint64)
-    close = prints ^ np.uint64(0b1011 << 20)
-    both = np.concatenate([prints, close])
-    trees = [build_tree(both[::3], len(both), (1 << b) - (1 << a), 1, 100) for a, b in ((0, 21), (21, 42), (42, 64))]
-    met = set()
-    for tree in trees:
-        for _, _, rows in tree.route(both):
-            inside = set(rows.tolist())
-            met |= {k for k in range(3000) if k in inside and k + 3000 in inside}
-    assert len(met) == 3000
-    assert max(len(rows) for tree in trees for _, _, rows in tree.route(both)) < 1500
-
-
-def test_crowded_leaves_are_compared_in_slices(spark):
-    """Near copies that no tree can part still form one chain."""
+    centres = random.integers(0, 2**63, 12).astype(np.uint64)
+    flips = np.array([sum(1 << int(bit) for bit in random.integers(0, 64, n)) for n in random.integers(0, 6, 400)], np.uint64)
+    prints = np.concatenate([centres[random.integers(0, 12, 400)] ^ flips, random.integers(0, 2**63, 100).astype(np.uint64)])
+    shards = random.integers(0, 4, 500)
+    expected = links_plainly(shards.tolist(), prints.tolist(), 4)
+    for leaf_size in (1, 8, 64, 1000):
+        found = components_of(*close_links(shards, prints, 4, leaf_size))
+        assert {value: found.get(value, value) for value in expected} == expected
+        assert len(found) < len(expected)
+
+
+def test_any_four_bits_apart_meet_in_a_shard(spark):
+    random = np.random.default_rng(4)
+    prints = random.integers(-(2**63), 2**63, 500)
+    masks = [sum(1 << int(bit) for bit in random.choice(64, 4, replace=False)) for _ in prints]
+    close = [int(value) ^ (mask - (1 << 64) if mask >> 63 else mask) for value, mask in zip(prints, masks)]
+    table = spark.createDataFrame([(int(value),) for value in [*prints, *close]], "simhash bigint")
+    found = {frozenset(row) for row in _links(table, 4, 1 << 14).collect()}
+    assert found == {frozenset((int(a), b)) for a, b in zip(prints, close)}
+
+
+def test_crowded_shards_are_compared_in_slices(spark):
+    """Near copies that fill whole shards still form one chain."""
     chain = [0]
     for bit in range(60):
         chain.append(chain[-1] | 1 << bit)
-    from claimlens.llm.simhash import _links
-
-    table = spark.createDataFrame([(value,) for value in chain], "simhash bigint")
-    parts = connected_components(_links(table, 4, 1, 3))
+    parts = connected_components(_links(spark.createDataFrame([(value,) for value in chain], "simhash bigint"), 4, 3, 20))
     assert {row.component for row in parts.collect()} == {0}
     assert parts.count() == len(chain)
 
 
-def test_chained_links_only_close_fingerprints():
-    prints = np.array([0, 1, 2**40 - 1, 3, 2**40 - 2], np.uint64)
-    members, firsts = chained(prints, 1)
-    assert dict(zip(members.tolist(), firsts.tolist())) == {1: 0, 3: 0, 2**40 - 2: 2**40 - 1}
+def test_joined_components_are_named_by_their_first_member():
+    ends = np.array([(5, 4), (4, 3), (9, 3), (7, 8), (2, 2), (9, 1)]).T
+    assert joined(np.arange(10), *ends).tolist() == [0, 1, 2, 1, 1, 1, 6, 7, 7, 1]
 
 
 def test_components_of_chains_stars_and_nulls(spark):
