@@ -2,7 +2,8 @@
 
 Repetitive text compresses far better than prose, random characters far worse.
 How well prose compresses depends on its length, so each length has limits of
-its own; a text must keep them as a whole and in its fixed-size chunks.
+its own; a text must keep them as a whole and in its fixed-size chunks.  One
+chunk that compresses too little is enough to reject a text of any length.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ SYMBOLS = b"#*$%&|<>"
 
 QUALITY_TYPE = (
     "struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,"
-    "n_repeat_words:bigint,base_failed:boolean,ratio:double,chunks_outside:double,kept:boolean>"
+    "n_repeat_words:bigint,base_failed:boolean,ratio:double,max_chunk_ratio:double,chunks_below:double,kept:boolean>"
 )
 
 
@@ -42,16 +43,18 @@ def text_quality(
     text: Column,
     bands: tuple = BANDS,
     chunk_bytes: int = 4096,
-    max_chunks_outside: float = 0.2,
+    max_chunks_below: float = 0.2,
     level: int = 3,
 ) -> Column:
     """Word counts, compression ratios and verdict of each text, as a struct.
 
     ``base_failed`` marks texts of fewer than 50 words or with more than half
     of their words in repeated three-word windows.  ``ratio`` is the compressed
-    share of the whole text, ``chunks_outside`` the share of its chunks outside
-    the band of a chunk's length (0 for texts of at most one chunk).
-    ``kept`` is false for texts that fail either.  A null text counts as one
+    share of the whole text, ``max_chunk_ratio`` the largest of its chunks, and
+    ``chunks_below`` the share of chunks below the band of their length (null
+    and 0 for texts of at most one chunk).  Chunks overlap by half, so that
+    random characters fill most of one wherever they start.
+    ``kept`` is false for texts that fail any of them.  A null text counts as one
     without words: it fails, with null ratio.
     """
 
@@ -64,14 +67,18 @@ def text_quality(
         for value in texts:
             body = value.as_py() or b""
             row = word_counts(body)
-            row["ratio"] = row["chunks_outside"] = None
+            row["ratio"] = row["max_chunk_ratio"] = row["chunks_below"] = None
             row["kept"] = False
             if not row["base_failed"]:
                 row["ratio"] = len(compress(body)) / len(body)
-                row["chunks_outside"] = _outside(body, compress, bands, chunk_bytes)
+                lowest, highest = limits(bands, chunk_bytes)
+                chunks = _chunk_ratios(body, compress, chunk_bytes)
+                row["max_chunk_ratio"] = max(chunks, default=None)
+                row["chunks_below"] = sum(ratio < lowest for ratio in chunks) / max(1, len(chunks))
                 row["kept"] = (
                     within(bands, len(body), row["ratio"])
-                    and row["chunks_outside"] <= max_chunks_outside
+                    and max(chunks, default=0.0) <= highest
+                    and row["chunks_below"] <= max_chunks_below
                 )
             rows.append(row)
         return pa.array(rows, type=_ARROW_TYPE)
@@ -81,7 +88,9 @@ def text_quality(
 
 _ARROW_TYPE = pa.struct(
     [(name, pa.int64()) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    + [("base_failed", pa.bool_()), ("ratio", pa.float64()), ("chunks_outside", pa.float64()), ("kept", pa.bool_())]
+    + [("base_failed", pa.bool_())]
+    + [(name, pa.float64()) for name in ("ratio", "max_chunk_ratio", "chunks_below")]
+    + [("kept", pa.bool_())]
 )
 
 
@@ -113,19 +122,24 @@ def _repeated_words(words: list[bytes]) -> int:
     return count
 
 
-def within(bands: tuple, length: int, ratio: float) -> bool:
-    """Whether a text of this many bytes keeps its band."""
+def limits(bands: tuple, length: int) -> tuple[float, float]:
+    """The lowest and highest ratio of prose of this many bytes."""
     import numpy as np
 
     lengths, lowest, highest = np.array(bands, dtype=float).T
     at = np.log2(max(length, 1))
-    return bool(np.interp(at, np.log2(lengths), lowest) <= ratio <= np.interp(at, np.log2(lengths), highest))
+    return float(np.interp(at, np.log2(lengths), lowest)), float(np.interp(at, np.log2(lengths), highest))
+
+
+def within(bands: tuple, length: int, ratio: float) -> bool:
+    """Whether a text of this many bytes keeps its band."""
+    lowest, highest = limits(bands, length)
+    return lowest <= ratio <= highest
 
 
-def _outside(body: bytes, compress, bands: tuple, size: int) -> float:
-    """Share of a text's chunks outside the band; the last chunk ends where the text ends."""
+def _chunk_ratios(body: bytes, compress, size: int) -> list[float]:
+    """Ratios of a text's chunks; the last one ends where the text ends."""
     if len(body) <= size:
-        return 0.0
-    starts = [*range(0, len(body) - size, size), len(body) - size]
-    outside = sum(not within(bands, size, len(compress(body[at : at + size])) / size) for at in starts)
-    return outside / len(starts)
+        return []
+    starts = [*range(0, len(body) - size, size // 2), len(body) - size]
+    return [len(compress(body[at : at + size])) / size for at in starts]

@@ -3,13 +3,15 @@
 Prose and identifiers are made of frequent pieces, so a token of a trained
 vocabulary covers several of their characters.  Random strings break into many
 short tokens.  A string with few characters per token is taken for a secret,
-unless it has the form of a digest or of a known identifier.  Without digits it
-must have a capital after a small letter, as rare words break into short tokens too.
+unless it has the form of a digest or of a known identifier.  Rare words break into
+short tokens too, so the limit is stricter for strings that could be one: letters of
+one case.
 """
 
 from __future__ import annotations
 
 import re
+from collections import deque
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -38,16 +40,16 @@ SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
 
 def secret_spans(
-    text: Column, max_chars_per_token: float = 2.0, vocabulary: bytes | None = None
+    text: Column, max_chars_per_token: float = 2.0, max_for_one_case: float = 1.8, vocabulary: bytes | None = None
 ) -> Column:
     """All secrets of each text as (kind, start, end), in code points, ordered by start and kind.
 
     ``assign``: a value of six or more characters given to a password, secret,
     token or API key.  ``access``: an access key id of 20 or more characters.
     ``hex``: 24 or more hex digits.  ``random``: another string of at least 16
-    characters with letters and digits, or with a capital after a small letter,
-    at most ``max_chars_per_token`` characters to a token, no known form, and no
-    overlap with the other kinds.
+    characters with at most ``max_chars_per_token`` characters to a token
+    (``max_for_one_case`` where its letters could be those of a word), no known
+    form, and no overlap with the other kinds.
     A null or empty text has none.
     """
     vocabulary = vocabulary or read_vocabulary()
@@ -55,7 +57,7 @@ def secret_spans(
     @arrow_udf(SPANS_TYPE)
     def found(texts: pa.Array) -> pa.Array:
         encode = encoder(vocabulary).encode_ordinary
-        rows = [find_secrets(t.as_py() or b"", encode, max_chars_per_token) for t in texts]
+        rows = [find_secrets(t.as_py() or b"", encode, max_chars_per_token, max_for_one_case) for t in texts]
         return pa.array(
             [[dict(zip(("kind", "start", "end"), span)) for span in row] for row in rows],
             type=pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])),
@@ -64,7 +66,7 @@ def secret_spans(
     return found(text.cast("binary"))
 
 
-def find_secrets(body: bytes, encode, max_chars_per_token: float) -> list[tuple[str, int, int]]:
+def find_secrets(body: bytes, encode, max_chars_per_token: float, max_for_one_case: float) -> list[tuple[str, int, int]]:
     """The spans of one UTF-8 text."""
     lower = body.lower()
     spans = []
@@ -72,20 +74,24 @@ def find_secrets(body: bytes, encode, max_chars_per_token: float) -> list[tuple[
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(lower) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(body) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in HEX.finditer(body)]
-    sure = list(spans)
+    sure = deque(sorted((start, end) for _, start, end in spans))
+    taken = 0  # no span that starts before the candidate reaches further than this
     for m in CANDIDATE.finditer(body):
         start, end = m.span()
-        if not any(a < end and start < b for _, a, b in sure) and _is_random(m[0], encode, max_chars_per_token):
+        while sure and sure[0][0] < end:
+            taken = max(taken, sure.popleft()[1])
+        if taken <= start and _is_random(m[0], encode, max_chars_per_token, max_for_one_case):
             spans.append(("random", start, end))
     spans.sort(key=lambda span: (span[1], KINDS.index(span[0])))
     return _in_code_points(body, spans)
 
 
-def _is_random(string: bytes, encode, max_chars_per_token: float) -> bool:
-    mixed = re.search(rb"[a-z][A-Z]", string) or re.search(rb"[0-9]", string) and re.search(rb"[A-Za-z]", string)
-    if not mixed or KNOWN_FORM.fullmatch(string):
+def _is_random(string: bytes, encode, max_chars_per_token: float, max_for_one_case: float) -> bool:
+    if KNOWN_FORM.fullmatch(string):
         return False
-    return len(string) <= max_chars_per_token * len(encode(string.decode("ascii")))
+    mixed = re.search(rb"[a-z][A-Z]", string) or re.search(rb"[0-9]", string) and re.search(rb"[A-Za-z]", string)
+    limit = max_chars_per_token if mixed else max_for_one_case if re.search(rb"[A-Za-z]", string) else 0
+    return limit > 0 and len(string) <= limit * len(encode(string.decode("ascii")))
 
 
 def _in_code_points(body: bytes, spans: list) -> list[tuple[str, int, int]]:

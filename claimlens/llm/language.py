@@ -88,33 +88,32 @@ def predict(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
         model = shared.value
         bits = len(model.buckets).bit_length() - 1
         langs, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        rows, grams, held = [], [], 0
+        logs = np.zeros((len(texts), len(model.languages)))
+        known, rows, grams, held = [], [], [], 0
 
-        def settle() -> None:
-            """Scores of the texts whose n-grams are held, all at once."""
+        def add_up() -> None:
+            """Adds the n-grams held to the scores of their texts, all at once."""
             starts = np.cumsum([0, *map(len, grams[:-1])])
-            each = np.add.reduceat(model.buckets[np.concatenate(grams)], starts, axis=0, dtype=np.float64)
-            logs = np.zeros((rows[-1] - rows[0] + 1, len(model.languages)))
-            np.add.at(logs, np.array(rows) - rows[0], each)
-            own = np.unique(rows)
-            logs = logs[own - rows[0]] + model.priors
-            best = logs.argmax(axis=1)
-            langs[own] = np.array(model.languages, object)[best]
-            scores[own] = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
+            np.add.at(logs, rows, np.add.reduceat(model.buckets[np.concatenate(grams)], starts, axis=0, dtype=np.float64))
 
         for row, text in enumerate(texts):
             text = text.as_py()
             if not model.languages or not has_letter(text):
                 continue
+            known.append(row)
             for found in ngrams(text, bits):
                 rows.append(row)
                 grams.append(found)
                 held += len(found)
-            if held * len(model.languages) > 16 * _SLICE:
-                settle()
-                rows, grams, held = [], [], 0
+                if held * len(model.languages) > 16 * _SLICE:
+                    add_up()
+                    rows, grams, held = [], [], 0
         if rows:
-            settle()
+            add_up()
+        if known:
+            own = logs[known] + model.priors
+            langs[known] = np.array(model.languages, object)[own.argmax(axis=1)]
+            scores[known] = 1 / np.exp(own - own.max(axis=1, keepdims=True)).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], ["lang", "score"])
 
     return scored(text)

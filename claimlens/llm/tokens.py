@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+import re
+from functools import lru_cache, partial
+
+import numpy as np
 
 # How the vocabulary's texts are split before their bytes are merged.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 END_OF_TEXT = "<|endoftext|>"
+# The pattern's white space, in runs that are far from its limits.
+LONG_BLANK = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -24,12 +29,31 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
-def encoder(vocabulary: bytes):
+@lru_cache(maxsize=4)
+def encoder(vocabulary: bytes, pattern: str = SPLIT_PATTERN):
     """The tokenizer of a rank file; its one special token follows the last rank."""
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
-    )
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def token_ids(text: str, vocabulary: bytes) -> np.ndarray:
+    """The ids of a text of any length.
+
+    The split pattern gives up on very long white space.  Such a run is
+    therefore merged on its own, as one piece; before a word it leaves its last
+    character to the word, as the pattern would.
+    """
+    encode = partial(encoder(vocabulary).encode_to_numpy, allowed_special="all")
+    try:
+        return encode(text)
+    except ValueError:
+        found, at = [], 0
+        for run in LONG_BLANK.finditer(text):
+            start, end = run.span()
+            if end < len(text) and not text.startswith(END_OF_TEXT, end):
+                end -= 1
+            found += [encode(text[at:start]), encoder(vocabulary, r"(?s).+").encode_to_numpy(text[start:end])]
+            at = end
+        return np.concatenate([*found, encode(text[at:])])

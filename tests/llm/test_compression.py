@@ -1,5 +1,6 @@
 import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,9 +57,20 @@ def test_random_end_of_a_text_shorter_than_two_chunks_is_found(spark):
     clean = " ".join(random.Random(5).choices(words, k=880))
     noise = letters(150, {chr(k): 1 for k in range(48, 123)})  # made up: stands for encoded data left in a page
     whole, spoilt = measured(spark, [clean, f"{clean} {noise}"])
-    assert whole.kept and whole.chunks_outside == 0
+    assert whole.kept and whole.chunks_below == 0 and whole.max_chunk_ratio < 0.5
     assert within(BANDS, len(f"{clean} {noise}"), spoilt.ratio)
-    assert spoilt.chunks_outside == 0.5 and not spoilt.kept
+    assert spoilt.max_chunk_ratio > 0.56 and not spoilt.kept
+
+
+def test_a_random_block_is_found_in_texts_of_every_length(spark):
+    like_prose = letters(30_000, dict(zip("etaoinshrdlu", (12, 9, 8, 8, 7, 7, 6, 6, 6, 4, 4, 3))))
+    pick = random.Random(9)
+    texts = []
+    for length in (10_000, 45_000, 100_000, 200_000):
+        clean, at = like_prose[:length], pick.randrange(length)
+        block = "".join(pick.choices(string.ascii_lowercase, k=4096))  # made up: stands for encoded data
+        texts += [clean, clean[:at] + block + clean[at:]]
+    assert [row.kept for row in measured(spark, texts)] == [True, False] * 4
 
 
 @pytest.mark.parametrize("length, ratio, kept", [(1024, 0.5, True), (1024, 0.4, False), (65536, 0.4, True), (65536, 0.5, False)])

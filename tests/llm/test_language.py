@@ -40,6 +40,12 @@ def test_scores_equal_a_plain_computation(spark):
     assert lang == model.languages[shares.argmax()] and abs(score - shares.max()) < 1e-9
 
 
+def test_a_text_of_many_slices_is_scored_as_a_whole(spark):
+    model = learnt(spark)
+    found = predicted(spark, [sentence("aa", 1, 300) * 1500, sentence("bb", 2, 4)], model)
+    assert [lang for lang, _ in found] == ["aa", "bb"] and found[0][1] == 1.0
+
+
 def test_long_texts_give_the_same_ngrams_in_slices():
     text = sentence("bb", 1, 90_000)
     total = sum(len(part) for part in ngrams(text, 15))
