@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.session import materialize
+
 # Everything in ASCII but digits and lower-case letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -43,7 +45,7 @@ def contamination(
     text_col: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
-    max_broadcast_windows: int = 1_000_000,
+    max_broadcast_bytes: int = 128 << 20,
 ) -> DataFrame:
     """(keys..., n_words, n_hit, items) for each document; ``keys`` names the columns that tell documents apart.
 
@@ -52,12 +54,14 @@ def contamination(
     than a window is one window; one without words matches nothing.  A null
     text has no words.  Rows with equal keys are merged.
 
-    More windows than ``max_broadcast_windows`` are broadcast in several
-    parts, each looked up in all documents.
+    Windows of more than ``max_broadcast_bytes`` together are broadcast in
+    several parts, each looked up in all documents.
     """
     windows = benchmark_windows(items, window_words, item_id, item_text)
-    lengths = {row["n"]: row["count"] for row in windows.groupBy("n").count().collect()}  # at most window_words rows
-    parts = max(1, -(-sum(lengths.values()) // max_broadcast_windows))
+    # A window's words, the ids of its items and 100 bytes for the row itself.
+    size = F.octet_length(F.concat_ws(" ", "words")) + 20 * F.size("items") + 100
+    lengths = {row["n"]: row["bytes"] for row in windows.groupBy("n").agg(F.sum(size).alias("bytes")).collect()}
+    parts = max(1, -(-sum(lengths.values()) // max_broadcast_bytes))
     hashed = windows.select(
         F.xxhash64("n", *[F.get("words", F.lit(k)) for k in range(window_words)]).alias("window"),
         F.col("words").alias("found"),
@@ -84,7 +88,7 @@ def contamination(
     merged = rows.groupBy(*keys).agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(hits).alias("hits"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
     )
     return merged.select(*keys, F.col("n_words").cast("bigint"), _covered("hits").alias("n_hit"), "items")
 
@@ -109,5 +113,7 @@ def without_benchmarks(docs: DataFrame, items: DataFrame, text_col: str = "text"
     text = F.coalesce(F.col(text_col), F.lit(""))
     marks = {"mark_a": F.xxhash64(text), "mark_b": F.xxhash64(F.lit(1), text)}
     found = contamination(docs, items, marks, text_col=text_col, **settings).where("n_hit > 0")
+    # Stored, so that Spark knows its size and broadcasts it when it is small.
+    found = materialize(found.select(*marks), "contaminated")
     same = [column == found[name] for name, column in marks.items()]
     return docs.join(found, same, "left_anti")

@@ -208,7 +208,8 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
     found = materialize(near_duplicates(keyed, "key", "text", **settings), "groups")
-    others = found.where("key <> component_id").select("key").distinct()
+    # Stored, so that Spark knows its size and broadcasts it when it is small.
+    others = materialize(found.where("key <> component_id").select("key").distinct(), "further-copies")
     # Whole rows travel as one column, so their columns may have any names.
     kept = docs.select(key.alias("key"), F.struct("*").alias("row")).join(others, "key", "left_anti")
     repeated = found.where("key = component_id").groupBy("key").count().where("count > 1").select("key")

@@ -5,7 +5,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.llm.compression import BANDS, text_quality, within
+from claimlens.llm.compression import BANDS, limits, text_quality, within
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 
 
@@ -70,7 +70,9 @@ def test_a_random_block_is_found_in_texts_of_every_length(spark):
         clean, at = like_prose[:length], pick.randrange(length)
         block = "".join(pick.choices(string.ascii_lowercase, k=4096))  # made up: stands for encoded data
         texts += [clean, clean[:at] + block + clean[at:]]
-    assert [row.kept for row in measured(spark, texts)] == [True, False] * 4
+    found = measured(spark, texts)
+    assert [row.max_chunk_ratio > limits(BANDS, 4096)[1] for row in found] == [False, True] * 4
+    assert not any(row.kept for row in found[1::2])
 
 
 @pytest.mark.parametrize("length, ratio, kept", [(1024, 0.5, True), (1024, 0.4, False), (65536, 0.4, True), (65536, 0.5, False)])

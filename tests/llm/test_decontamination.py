@@ -47,7 +47,7 @@ def test_hits_equal_brute_force(spark):
 
 def test_many_windows_are_searched_in_parts(spark):
     texts = texts_with_passages()
-    assert contaminated(spark, texts, ITEMS, max_broadcast_windows=20) == [found_plainly(t, ITEMS) for t in texts]
+    assert contaminated(spark, texts, ITEMS, max_broadcast_bytes=2000) == [found_plainly(t, ITEMS) for t in texts]
 
 
 def test_empty_tables(spark):
