@@ -17,6 +17,7 @@ from claimlens.plans import (
     loading,
     model_table,
     models,
+    pathways,
     patients,
     rules,
 )
@@ -87,6 +88,12 @@ JOBS = {
     "approx_frequent_codes": approximate.approx_frequent_codes,
     "approx_patients_per_code": approximate.approx_patients_per_code,
     "approx_feature_auc": approximate.approx_feature_auc,
+    "hospital_readmissions": pathways.hospital_readmissions,
+    "survival_after_diagnosis": pathways.survival_after_diagnosis,
+    "polypharmacy_features": pathways.polypharmacy_features,
+    "provider_handoffs": pathways.provider_handoffs,
+    "matched_code_odds": pathways.matched_code_odds,
+    "risk_group_report": pathways.risk_group_report,
 }
 
 # Jobs whose result is also exported in a fixed text layout:
