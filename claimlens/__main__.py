@@ -3,6 +3,8 @@
     python -m claimlens list
     python -m claimlens run model_table --source /data/warehouse --out /data/out/model_table
     python -m claimlens run target_code_rules --source ... --out ... --export
+    python -m claimlens import --source /data/delivery --out /data/warehouse --quarantine /data/damaged
+    python -m claimlens run drug_features --source /data/delivery --format delimited --out ...
 
 ``--out`` writes the result as Parquet (replacing what is there); with
 ``--export`` jobs that have a fixed text layout write that instead.  Without
@@ -10,6 +12,10 @@
 ``spark.checkpoint.dir`` for jobs that store intermediate tables; on a
 cluster pass a folder every executor can reach.  These tables are removed when
 the job ends.
+
+``import`` stores a delivery of headerless comma-separated files, one subfolder
+for each table, as a warehouse folder for all jobs.  ``--format delimited`` does
+so for one run.  ``--missing`` names columns that the files lack.
 """
 
 from __future__ import annotations
@@ -19,7 +25,8 @@ import argparse
 from pyspark.sql import SparkSession
 
 from claimlens.plans.catalog import EXPORTS, JOBS
-from claimlens.session import RECOMMENDED_CONF, dropping_intermediate_tables
+from claimlens.session import RECOMMENDED_CONF, dropping_intermediate_tables, new_work_dir
+from claimlens.sources import import_delivery
 
 
 def main(argv=None) -> None:
@@ -33,12 +40,20 @@ def main(argv=None) -> None:
     run.add_argument("--export", action="store_true", help="write the job's text export")
     run.add_argument("--target", help="target code category, for the jobs on target rules")
     run.add_argument("--checkpoint-dir", help="shared folder for intermediate tables")
+    run.add_argument("--format", choices=["parquet", "delimited"], default="parquet", help="what the source folder holds")
+    importing = sub.add_parser("import")
+    importing.add_argument("--source", required=True, help="folder with a subfolder of files for each table")
+    importing.add_argument("--out", required=True, help="new warehouse folder")
+    importing.add_argument("--quarantine", required=True, help="new folder for damaged records")
+    importing.add_argument("--checkpoint-dir", help=argparse.SUPPRESS)
+    for command in (run, importing):
+        command.add_argument("--missing", nargs="*", default=[], help="columns that delimited files lack")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
             print(name)
         return
-    builder = SparkSession.builder.appName(f"claimlens-{args.job}")
+    builder = SparkSession.builder.appName(f"claimlens-{getattr(args, 'job', 'import')}")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if args.checkpoint_dir:
@@ -46,6 +61,9 @@ def main(argv=None) -> None:
     spark = builder.getOrCreate()
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    if args.command == "import":
+        import_delivery(spark, args.source, args.out, args.quarantine, missing=tuple(args.missing))
+        return
     options = {}
     if args.target:
         if not args.job.startswith("target_code_"):
@@ -54,6 +72,9 @@ def main(argv=None) -> None:
     if args.export and (args.job not in EXPORTS or not args.out):
         parser.error("--export needs --out and a job with a text export: " + ", ".join(sorted(EXPORTS)))
     with dropping_intermediate_tables(spark):
+        if args.format == "delimited":
+            delivery, args.source = args.source, new_work_dir(spark, "warehouse")
+            import_delivery(spark, delivery, args.source, new_work_dir(spark, "damaged-records"), missing=tuple(args.missing))
         if args.export:
             EXPORTS[args.job](spark, args.source, args.out, **options)
         elif args.out:

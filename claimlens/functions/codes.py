@@ -127,9 +127,4 @@ def _add(columns: list) -> Column:
     return total
 
 
-def total_codes(chapter_columns: list) -> Column:
-    """Sum of the given chapter columns, as ``total_codes``."""
-    return _add([as_col(c) for c in chapter_columns]).cast("bigint").alias("total_codes")
-
-
 CHAPTER_COLUMNS = tuple(f"chapter_{n}" for n in CHAPTERS)

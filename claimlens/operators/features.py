@@ -140,8 +140,11 @@ def provider_specialty_counts(claims: DataFrame, register: DataFrame, providers:
     named = providers.groupBy(F.col("npi").alias("attending_npi")).agg(
         F.max(F.when(filled("specialty"), F.col("specialty"))).alias("specialty")
     )
+    # Contacts without a provider get a key of their own each, which no provider has, so that they spread over tasks.
+    spread = F.coalesce("attending_npi", F.concat(F.lit("none "), "patient_id"))
     return (
-        contacts.join(named, "attending_npi", "left")
+        contacts.withColumn("attending_npi", spread)
+        .join(named, "attending_npi", "left")
         .groupBy("patient_id", "period", F.coalesce("specialty", F.lit("unknown")).alias("specialty"))
         .agg(F.sum("n").alias("n_contacts"))
     )

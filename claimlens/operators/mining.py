@@ -160,18 +160,28 @@ def target_rules(
     )
 
 
-def rule_candidates(baskets: DataFrame, rules: DataFrame, target: str, window: int = N_WINDOWS) -> DataFrame:
+def rule_candidates(baskets: DataFrame, rules: DataFrame, target: str, window: int = N_WINDOWS,
+                    per_slice: int = 100_000) -> DataFrame:
     """Patients without the target whose basket of ``window`` fits a rule, with the best rule.
 
     The best rule has the highest confidence, then the fewest codes, then the
-    first codes.  A rule meets only the baskets that hold its first code.
+    first codes.  A rule meets only the baskets that hold its rarest code, and
+    those of a common code are spread over slices of about ``per_slice``.
     """
     with_target = baskets.where(F.array_contains("items", target)).select("patient_id").distinct()
     open_baskets = baskets.where(F.col("window") == window).join(with_target, "patient_id", "left_anti")
     by_code = open_baskets.select("patient_id", "items", F.explode("items").alias("code"))
-    fitting = by_code.join(rules.withColumn("code", F.get("antecedent", F.lit(0))), "code").where(
-        F.size(F.array_except("antecedent", "items")) == 0
+    sizes = by_code.groupBy("code").agg(F.count("*").alias("n"), F.ceil(F.count("*") / per_slice).alias("slices"))
+    sizes = materialize(sizes, "basket-codes")
+    rarest = F.min(F.struct("n", "code", "slices")).alias("rarest")
+    # A rule with a code that no basket has fits none.
+    placed = rules.select("antecedent", "confidence", F.explode("antecedent").alias("code")).join(sizes, "code")
+    placed = placed.groupBy("antecedent", "confidence").agg(rarest, F.count("*").alias("found")).where(
+        F.col("found") == F.size("antecedent")
     )
+    placed = placed.select("antecedent", "confidence", "rarest.code", F.explode(F.expr("sequence(0L, rarest.slices - 1)")).alias("slice"))
+    sliced = by_code.join(sizes, "code").withColumn("slice", F.pmod(F.xxhash64("patient_id"), "slices"))
+    fitting = sliced.join(placed, ["code", "slice"]).where(F.size(F.array_except("antecedent", "items")) == 0)
     best = F.min(F.struct((-F.col("confidence")).alias("low"), F.size("antecedent").alias("n"), "antecedent"))
     return fitting.groupBy("patient_id").agg(best.alias("best")).select(
         "patient_id", "best.antecedent", (-F.col("best.low")).alias("confidence")

@@ -58,10 +58,6 @@ def patient_period_labels(register: DataFrame) -> DataFrame:
     )
 
 
-def known_patients(register: DataFrame) -> DataFrame:
-    return register.select("patient_id")
-
-
 def unknown_patient_rows(
     rows_by_source: dict[str, DataFrame], beneficiary_rows: DataFrame
 ) -> DataFrame:

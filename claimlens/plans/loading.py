@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from claimlens.operators import patients, quality
 from claimlens.sources import (
     Warehouse,
+    column_profile,
+    import_delivery,
     load_beneficiary_summary as _load_bene,
     load_drug_events as _load_fills,
 )
@@ -88,3 +90,9 @@ def patient_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_patient_extract(spark: SparkSession, source_dir: str, output_dir: str) -> None:
     """The patient extract as headerless comma-separated text."""
     write_headerless_csv(patient_extract(spark, source_dir), output_dir)
+
+
+def claims_delivery_import(spark: SparkSession, delivery_dir: str, warehouse_dir: str, quarantine_dir: str) -> DataFrame:
+    """Store a delivery of comma-separated files as a warehouse folder and profile its columns."""
+    import_delivery(spark, delivery_dir, warehouse_dir, quarantine_dir)
+    return column_profile(spark, warehouse_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimlens.sources.delivery import column_profile, import_delivery
 from claimlens.sources.layouts import RAW_LAYOUTS, ROW_KEYS
 from claimlens.sources.loaders import (
     Loaded,
@@ -140,6 +141,8 @@ __all__ = [
     "Warehouse",
     "all_claims",
     "claims_once",
+    "column_profile",
+    "import_delivery",
     "load_beneficiary_summary",
     "load_drug_events",
     "load_inpatient_claims",

@@ -130,6 +130,11 @@ RAW_LAYOUTS = {
     "drug_events": DRUG_EVENTS,
 }
 
+PROVIDERS = _struct([("npi", _S), ("specialty", _S)])
+
+# All tables of a delivery: the claims data and the provider reference list.
+DELIVERED_LAYOUTS = {**RAW_LAYOUTS, "providers": PROVIDERS}
+
 # Columns whose equality makes two raw rows copies of one another.
 ROW_KEYS = {
     "beneficiary_summary": ("patient_id", "summary_year"),

@@ -74,3 +74,64 @@ def test_a_large_file_without_line_breaks_in_fields_is_split(spark, tmp_path):
         assert sorted(map(tuple, rows.collect())) == [(k, f'a, "{k}"') for k in range(20_000)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_exports_follow_patients_and_months(spark, hand, tmp_path):
+    EXPORTS["claim_diagnosis_table"](spark, hand, str(tmp_path))
+    found = {setting: [line.split(",")[:2] for line in lines(tmp_path / setting)] for setting in ("inpatient", "outpatient")}
+    assert found["inpatient"] == [["A", "200805"], ["B", "200806"], ["B", "200812"]]
+    assert [patient for patient, _ in found["outpatient"]] == ["A", "A", "C", "C", "C"]
+    assert found["outpatient"][:2] == [["A", "200805"], ["A", "200807"]]
+
+
+def test_rules_are_written_from_the_highest_confidence_down(spark, tmp_path):
+    from claimlens.operators.mining import order_rules
+    from claimlens.sources.text import write_rules_tsv
+
+    rules = [(["b"], 0.5), (["a", "c"], 0.5), (["z"], 0.9), (["a"], 0.4)]
+    table = spark.createDataFrame(rules, "antecedent array<string>, confidence double").selectExpr("antecedent", "'140' consequent", "confidence")
+    write_rules_tsv(order_rules(table.repartition(3)), str(tmp_path / "rules"))
+    assert lines(tmp_path / "rules") == ["z\t140\t0.9", "a,c\t140\t0.5", "b\t140\t0.5", "a\t140\t0.4"]
+
+
+@pytest.fixture()
+def delivery(spark, hand, tmp_path):
+    """The hand-made tables as delimited files with all their columns, and one damaged record each."""
+    providers = spark.createDataFrame([("N1", 'Heart, "acute"'), ("N2", ""), ("N3", None), ("N3", None)], "npi string, specialty string")
+    providers.write.mode("overwrite").parquet(f"{hand}/providers.parquet")
+    for name in ("beneficiary_summary", "inpatient_claims", "outpatient_claims", "drug_events", "providers"):
+        rows = spark.read.parquet(f"{hand}/{name}.parquet")
+        if "loaded_at" in rows.columns:
+            rows = rows.withColumn("loaded_at", F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+        if "hcpcs_codes" in rows.columns:
+            rows = rows.withColumn("hcpcs_codes", F.to_json("hcpcs_codes"))
+        rows.write.option("escape", '"').csv(f"{tmp_path}/delivery/{name}")
+        (tmp_path / "delivery" / name / "more.csv").write_text("damaged\n")
+    return f"{tmp_path}/delivery"
+
+
+def test_delivery_becomes_the_same_tables(spark, hand, delivery, tmp_path):
+    from claimlens.plans.loading import claims_delivery_import
+
+    profile = {(r.table_name, r.column_name): tuple(r)[2:] for r in
+               claims_delivery_import(spark, delivery, f"{tmp_path}/warehouse", f"{tmp_path}/damaged").collect()}
+    for name in ("beneficiary_summary", "inpatient_claims", "outpatient_claims", "drug_events", "providers"):
+        got, expected = (spark.read.parquet(f"{folder}/{name}.parquet") for folder in (f"{tmp_path}/warehouse", hand))
+        assert got.dtypes == expected.dtypes
+        assert diff_rows(spark_rows(got), spark_rows(expected)) == ""
+        values = [row.asDict() for row in expected.collect()]
+        for column in expected.columns:
+            own = [row[column] for row in values]
+            different = len({str(v) for v in own if v is not None})
+            assert profile[name, column] == (len(own), own.count(None), own.count(""), different)
+    assert len(profile) == sum(len(spark.read.parquet(f"{hand}/{n}.parquet").columns) for n in
+                               ("beneficiary_summary", "inpatient_claims", "outpatient_claims", "drug_events", "providers"))
+    assert [row.record for row in spark.read.parquet(f"{tmp_path}/damaged").collect()] == ["damaged"] * 5
+
+
+def test_command_line_runs_a_job_on_delimited_files(spark, hand, delivery, tmp_path):
+    from claimlens.__main__ import main
+
+    main(["run", "drug_features", "--source", delivery, "--format", "delimited", "--out", f"{tmp_path}/features"])
+    got = spark.read.parquet(f"{tmp_path}/features")
+    assert diff_rows(spark_rows(got), spark_rows(JOBS["drug_features"](spark, hand))) == ""

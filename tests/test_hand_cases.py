@@ -98,3 +98,72 @@ def test_cohort_rates_sum_to_one(spark, hand):
     df = cohorts.cohort_code_rates(spark, hand)
     sums = {r.ever_died: r.s for r in df.groupBy("ever_died").agg({"rate": "sum"}).withColumnRenamed("sum(rate)", "s").collect()}
     assert sums[0] == pytest.approx(1.0) and sums[1] == pytest.approx(1.0)
+
+
+def test_monthly_claim_counts(spark, hand):
+    from claimlens.plans.contacts import monthly_claim_counts
+
+    assert rows(monthly_claim_counts(spark, hand), "setting", "patient_id", "month", "n_claims") == [
+        ("inpatient", "A", 200805, 1), ("inpatient", "B", 200806, 1), ("inpatient", "B", 200812, 1), ("inpatient", "Z", 200801, 1),
+        ("outpatient", "A", 200805, 2), ("outpatient", "A", 200807, 1), ("outpatient", "C", 201006, 1), ("outpatient", "C", 201007, 1),
+    ]
+
+
+def test_patient_chapter_table(spark, hand):
+    """Month and age are those of the first claim; the undated claim of C counts nowhere."""
+    got = diagnoses.patient_chapter_table(spark, hand).collect()
+    filled = {(r.setting, r.patient_id): {k: v for k, v in r.asDict().items() if k.startswith("chapter_") and v} for r in got}
+    assert filled == {
+        ("inpatient", "A"): {"chapter_8": 2, "chapter_19": 1},
+        ("inpatient", "B"): {"chapter_8": 4},
+        ("outpatient", "A"): {"chapter_1": 1, "chapter_3": 1, "chapter_19": 1},
+        ("outpatient", "C"): {"chapter_5": 1, "chapter_17": 1},
+    }
+    facts = {(r.setting, r.patient_id): (r.month, r.age, r.total_codes, r.ever_died) for r in got}
+    assert facts == {
+        ("inpatient", "A"): (200805, 67, 2, 0), ("inpatient", "B"): (200806, 78, 4, 1),
+        ("outpatient", "A"): (200805, 67, 2, 0), ("outpatient", "C"): (201006, 60, 2, 1),
+    }
+
+
+def test_patient_extract_keeps_every_summary_row(spark, hand):
+    from claimlens.plans.loading import patient_extract
+
+    assert rows(patient_extract(spark, hand), "patient_id", "birth_date", "death_date") == [
+        ("A", "19400601", None), ("A", "19400601", None), ("B", "19300101", "20090301"), ("B", "19300101", None), ("C", "19500315", "20101101"),
+    ]
+
+
+def test_codes_patients_providers_and_products(spark, hand):
+    from claimlens.plans import approximate, loading, patients
+
+    D = decimal.Decimal
+    catalog = {r.code: (r.category, r.chapter, r.occurrences, r.n_patients) for r in diagnoses.diagnosis_code_catalog(spark, hand).collect()}
+    assert len(catalog) == 14
+    assert (catalog["4019"], catalog["OTHER"], catalog["E8889"]) == (("401", 8, 3, 3), ("OTH", None, 2, 1), ("E88", 19, 1, 1))
+    counted = {r.code: (r.n_slots, r.approx_patients) for r in approximate.approx_patients_per_code(spark, hand).collect()}
+    assert (counted["401"], counted["250"], counted["OTH"]) == ((4, 3), (2, 1), (2, 1))
+    assert rows(contacts.distinct_provider_months(spark, hand), "patient_id", "month", "provider_count", "death_date") == [("A", 200805, 2, None)]
+    assert rows(contacts.provider_period_counts(spark, hand), "patient_id", "period", "provider_count") == [("A", 1, 3)]
+    load = rows(contacts.provider_load_by_period(spark, hand), "attending_npi", "period", "n_claims", "n_patients")
+    assert load == [("N1", 1, 3, 1), ("N2", 2, 1, 1), ("N3", 1, 1, 1), ("N3", 2, 1, 1), ("N4", 5, 1, 1), ("N5", 1, 1, 1)]
+    assert rows(drugs.product_period_costs(spark, hand), "product_id", "period", "n_fills", "n_patients", "total_cost") == [
+        ("D1", 1, 3, 2, D("36.00")), ("D1", 2, 1, 1, D("12.00")), ("D2", 1, 1, 1, D("30.00")), ("D3", 3, 1, 1, D("6.00")),
+    ]
+    assert rows(patients.unknown_patient_claims(spark, hand), "source", "patient_id", "n_rows") == [("drug", "Z", 1), ("inpatient", "Z", 1)]
+    labels = {(r.patient_id, r.period): r.died for r in patients.patient_period_labels(spark, hand).collect()}
+    assert [labels[p, k] for p in "ABC" for k in range(1, 6)] == [0] * 5 + [0, 1, 1, 1, 1] + [0, 0, 0, 0, 1]
+    quality = {(r.table_name, r.check): r.failing_rows for r in loading.input_quality_report(spark, hand).collect() if r.failing_rows}
+    assert quality == {
+        ("beneficiary_summary", "exact_repeat"): 1, ("drug_events", "unknown_patient"): 1,
+        ("inpatient_claims", "unknown_patient"): 1, ("outpatient_claims", "missing_end_date"): 1,
+    }
+    late = rows(loading.late_arrival_report(spark, hand), "table_name", "service_month", "n_rows", "n_late", "max_delay")
+    assert ("inpatient_claims", 200801, 1, 1, 1155) in late and ("outpatient_claims", 200805, 2, 2, 1015) in late
+
+
+def test_chapter_contrast_and_labels(spark, hand):
+    found = rows(cohorts.chapter_mortality_contrast(spark, hand), "chapter", "dead_rate", "alive_rate")
+    assert found == [(8, 1.0, pytest.approx(2 / 3))]
+    balance = rows(model_table.label_balance_by_period(spark, hand), "period", "n_rows", "n_died")
+    assert balance == [(1, 1, 0), (2, 1, 0), (5, 1, 1)]
