@@ -187,7 +187,7 @@ def directory(file) -> dict[str, tuple[int, int, int, int]]:
     short field.
     """
     size = file.size()
-    tail_at = max(0, size - 65557)  # the end record and the longest comment
+    tail_at = max(0, size - 65577)  # the ZIP64 locator, the end record and the longest comment
     tail = _at(file, tail_at, size - tail_at)
     end = tail.rfind(b"PK\x05\x06")
     if end < 0:
@@ -237,7 +237,7 @@ def _data_start(file, header: int) -> int:
 def record_ranges(file, range_bytes: int) -> Iterator[tuple[int, int]]:
     """(start, length) of neighbouring records in the package, about ``range_bytes`` each."""
     members = directory(file)
-    indexed: dict[str, list[tuple[int, int]]] = {}
+    indexed: dict[str, set[tuple[int, int]]] = {}  # several indexes may list a record
     for name, (method, packed, _, header) in members.items():
         if name.startswith("indexes/") and ".cdx" in name and packed:
             lines = _at(file, _data_start(file, header), packed)
@@ -248,7 +248,7 @@ def record_ranges(file, range_bytes: int) -> Iterator[tuple[int, int]]:
             for line in lines.splitlines():
                 entry = json.loads(line[line.index(b"{") :])
                 target = entry["filename"] if entry["filename"] in members else f"archive/{entry['filename']}"
-                indexed.setdefault(target, []).append((int(entry["offset"]), int(entry["length"])))
+                indexed.setdefault(target, set()).add((int(entry["offset"]), int(entry["length"])))
     for name, (method, packed, _, header) in members.items():
         if not name.startswith("archive/") or not packed:
             continue

@@ -147,7 +147,15 @@ def evaluator(tree: tuple) -> Callable[[dict], object]:
         return lambda scope: scope.get(parts[0])
     if kind == "apply":
         function, arguments = parts[0], [evaluator(part) for part in parts[1:]]
-        return lambda scope: function(*[argument(scope) for argument in arguments])
+
+        def applied(scope: dict):
+            values = [argument(scope) for argument in arguments]
+            try:
+                return function(*values)
+            except (TypeError, ValueError, ArithmeticError) as error:
+                raise TemplateError(f"can't compute with {values}: {error}") from error
+
+        return applied
     left, right = map(evaluator, parts)
     if kind == "or":
         return lambda scope: left(scope) or right(scope)
@@ -163,7 +171,7 @@ def evaluator(tree: tuple) -> Callable[[dict], object]:
 
 def parse(source: str, filters: dict[str, Callable] | None = None) -> list[tuple]:
     """The syntax tree of a template."""
-    parts = [part for part in _TAGS.split(source) if part and not part.startswith("{#")]
+    parts = [part for part in _trimmed(_TAGS.split(source)) if part and not part.startswith("{#")]
     expression = lambda text: _Expression(text, FILTERS | (filters or {})).whole()
 
     def block(*ends: str) -> tuple[list[tuple], str]:
@@ -174,7 +182,7 @@ def parse(source: str, filters: dict[str, Callable] | None = None) -> list[tuple
             if part.startswith("{{"):
                 nodes.append(("write", expression(part[2:-2])))
             elif part.startswith("{%"):
-                word, _, rest = part[2:-2].strip(" -\n").partition(" ")
+                word, _, rest = part[2:-2].strip().partition(" ")
                 if word in ends:
                     return merged(nodes), f"{word} {rest}"
                 nodes.append(statement(word, rest))
@@ -207,6 +215,19 @@ def parse(source: str, filters: dict[str, Callable] | None = None) -> list[tuple
     return block()[0]
 
 
+def _trimmed(parts: list[str]) -> list[str]:
+    """Texts and tags in turn, without the white space that a tag's dashes cut off and without these dashes."""
+    parts = list(parts)
+    for at in range(1, len(parts), 2):
+        tag = parts[at]
+        if tag[2] == "-":
+            parts[at - 1], tag = parts[at - 1].rstrip(), tag[:2] + tag[3:]
+        if tag[-3] == "-" and len(tag) > 4:
+            parts[at + 1], tag = parts[at + 1].lstrip(), tag[:-3] + tag[-2:]
+        parts[at] = tag
+    return parts
+
+
 def merged(nodes: list[tuple]) -> list[tuple]:
     """The same nodes with neighbouring constants as one and decided branches resolved."""
     result: list[tuple] = []

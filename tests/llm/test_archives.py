@@ -89,3 +89,19 @@ def test_packages_that_cannot_be_read_in_place_are_refused():
         [*record_ranges(pa.BufferReader(zip_file({WARC_MEMBER: b"x" * 99}, compression=zipfile.ZIP_DEFLATED)), 10)]
     with pytest.raises(ValueError, match="not a ZIP"):
         directory(pa.BufferReader(b"plain text"))
+
+
+def test_a_record_of_two_indexes_is_read_once():
+    entries = b"".join(
+        b'com,a)/ 2020 {"filename": "a.warc.gz", "offset": "%d", "length": "%d"}\n' % place for place in ((0, 40), (40, 60))
+    )
+    data = zip_file({"archive/a.warc.gz": b"x" * 100, "indexes/one.cdx": entries, "indexes/two.cdxj": entries})
+    assert [length for _, length in record_ranges(pa.BufferReader(data), 10)] == [40, 60]
+
+
+def test_longest_comment_before_a_zip64_directory():
+    """The locator stands before the end record, which the longest comment follows."""
+    entries = struct.pack("<4sQ2H2I4Q", b"PK\x06\x06", 44, 45, 45, 0, 0, 0, 0, 0, 0)
+    locator = struct.pack("<4sIQI", b"PK\x06\x07", 0, 0, 1)
+    last = struct.pack("<4s4H2IH", b"PK\x05\x06", 0, 0, 0xFFFF, 0xFFFF, 0xFFFFFFFF, 0xFFFFFFFF, 0xFFFF)
+    assert directory(pa.BufferReader(entries + b"z" * 70_000 + locator + last + b"c" * 0xFFFF)) == {}

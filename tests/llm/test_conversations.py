@@ -81,3 +81,17 @@ def test_turns_and_learnt_texts_are_read_back(spark, part_chars):
 def test_empty_table(spark):
     table = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
     assert digests(formatted(table)).count() == 0
+
+
+def test_dashes_trim_the_white_space_beside_a_tag():
+    render = lambda source: "".join(text for text, _ in compile_template(source)({"x": [1, 2], "y": " z "}))
+    assert render("a \n {%- for k in x -%} \n {{ k }} , {%- endfor %} b") == "a1 ,2 , b"
+    assert render("a {{- y -}} b {#- note -#} c") == "a z bc"
+    assert render("a {{ y }} b") == "a  z  b"
+
+
+def test_impossible_sums_are_template_errors():
+    with pytest.raises(TemplateError):
+        compile_template("{{ 'a' + 1 }}")
+    with pytest.raises(TemplateError):
+        list(compile_template("{{ 'a' + x }}")({"x": 1}))
