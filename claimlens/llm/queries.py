@@ -138,7 +138,8 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     )
     held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
     labels = table(spark, source, "labels").select("doc_id", "quality")
-    model = quality_model.learn(described.where(~held_out).join(labels, "doc_id"))
+    # Stored, as every pass of the fit reads the joined rows.
+    model = quality_model.learn(materialize(described.where(~held_out).join(labels, "doc_id"), "labelled-statistics"))
     scored = described.select(
         "doc_id", held_out.alias("held_out"), quality_model.score(F.col("statistics"), model).alias("score")
     )
