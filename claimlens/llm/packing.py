@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from claimlens.llm.tokens import read_vocabulary, token_ids
+from claimlens.llm.tokens import id_encoder, read_vocabulary
 
 
 def token_pieces(
@@ -30,12 +30,13 @@ def token_pieces(
     vocabulary = vocabulary or read_vocabulary()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of = id_encoder(vocabulary)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 rows, pieces, starts, lengths, ids = [], [], [], [], []
                 for row, text in enumerate(part.column(1)):
-                    found = np.append(token_ids(text.as_py() or "", vocabulary), end_id).astype("<u4")
+                    found = np.append(ids_of(text.as_py() or ""), end_id).astype("<u4")
                     first = len(found) % max_tokens or max_tokens
                     bounds = [0, *range(min(first, len(found)), len(found) + 1, max_tokens)]
                     for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):

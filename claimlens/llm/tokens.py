@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache, partial
 
 import numpy as np
@@ -38,22 +39,26 @@ def encoder(vocabulary: bytes, pattern: str = SPLIT_PATTERN):
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def token_ids(text: str, vocabulary: bytes) -> np.ndarray:
-    """The ids of a text of any length.
+def id_encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
+    """A function that gives the ids of a text of any length.
 
     The split pattern gives up on very long white space.  Such a run is
     therefore merged on its own, as one piece; before a word it leaves its last
     character to the word, as the pattern would.
     """
     encode = partial(encoder(vocabulary).encode_to_numpy, allowed_special="all")
-    try:
-        return encode(text)
-    except ValueError:
-        found, at = [], 0
-        for run in LONG_BLANK.finditer(text):
-            start, end = run.span()
-            if end < len(text) and not text.startswith(END_OF_TEXT, end):
-                end -= 1
-            found += [encode(text[at:start]), encoder(vocabulary, r"(?s).+").encode_to_numpy(text[start:end])]
-            at = end
-        return np.concatenate([*found, encode(text[at:])])
+
+    def ids_of(text: str) -> np.ndarray:
+        try:
+            return encode(text)
+        except ValueError:
+            whole, found, at = encoder(vocabulary, r"(?s).+").encode_to_numpy, [], 0
+            for run in LONG_BLANK.finditer(text):
+                start, end = run.span()
+                if end < len(text) and not text.startswith(END_OF_TEXT, end):
+                    end -= 1
+                found += [encode(text[at:start]), whole(text[start:end])]
+                at = end
+            return np.concatenate([*found, encode(text[at:])])
+
+    return ids_of

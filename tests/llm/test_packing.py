@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from claimlens.llm.packing import best_fit, pack, packed_documents, shard_count, token_checksum, token_pieces
-from claimlens.llm.tokens import read_vocabulary, token_ids
+from claimlens.llm.tokens import id_encoder, read_vocabulary
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 
 TEXTS = [*ODD_TEXTS, *(prose(n, n) for n in (3, 80, 200, 350, 500, 700, 1500)), "end <|endoftext|> of text", " " * 3000, "1234567 don't\n\n  x"]
@@ -32,10 +32,10 @@ def test_ids_equal_those_of_the_full_tokenizer_and_pieces_join_to_the_text(spark
 
 def test_very_long_white_space_has_the_ids_of_the_full_tokenizer():
     full = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    vocabulary = read_vocabulary()
+    ids_of = id_encoder(read_vocabulary())
     many = 2_000_000
     for text in (" " * many, "\n" * many, "é" + " \n\u3000" * (many // 3) + "x", "a" + "\n" * many + " b " + "\t" * many + "<|endoftext|>\x1c" + " " * 50_000):
-        assert token_ids(text, vocabulary).tolist() == full.encode(text, add_special_tokens=False).ids
+        assert ids_of(text).tolist() == full.encode(text, add_special_tokens=False).ids
 
 
 def test_sequences_have_no_gaps_and_no_overflow(spark):
