@@ -59,7 +59,7 @@ def category(code) -> Column:
 
 
 def chapter_sql(name: str) -> str:
-    """SQL text of the chapter of the category held in column ``name``.
+    """SQL text of the chapter, 1-19 or null, of the category held in column ``name``.
 
     For a numeric category the chapter is one plus the number of chapter
     upper bounds below it: a short sum of comparisons that stays compact in
@@ -76,22 +76,9 @@ def chapter_sql(name: str) -> str:
     )
 
 
-def chapter(category_col) -> Column:
-    """ICD-9 chapter 1-19 of a category (column name or Column), or null."""
-    if isinstance(category_col, str):
-        return F.expr(chapter_sql(f"`{category_col}`"))
-    return _chapter_of(category_col)
-
-
-def _chapter_of(c: Column) -> Column:
-    value = c.cast("int")
-    numeric = c.rlike("^[0-9]{3}$") & (c != "000")
-    above = [F.when(value > high, 1).otherwise(0) for _, _, high in ICD9_CHAPTER_RANGES[:-1]]
-    return (
-        F.when(c.startswith("V") | c.startswith("E"), F.lit(SUPPLEMENTARY_CHAPTER))
-        .when(numeric, _add([F.lit(1), *above]))
-        .cast("int")
-    )
+def chapter(category_name: str) -> Column:
+    """ICD-9 chapter 1-19 of the category in a named column, or null."""
+    return F.expr(chapter_sql(f"`{category_name}`"))
 
 
 def with_chapter_counts(df: DataFrame, categories: list, keep: list) -> DataFrame:
@@ -120,11 +107,4 @@ def with_chapter_counts(df: DataFrame, categories: list, keep: list) -> DataFram
     )
 
 
-def _add(columns: list) -> Column:
-    total = columns[0]
-    for c in columns[1:]:
-        total = total + c
-    return total
-
-
 CHAPTER_COLUMNS = tuple(f"chapter_{n}" for n in CHAPTERS)

@@ -111,13 +111,8 @@ def diagnosis_code_catalog(claims: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("occurrences"),
             F.count_distinct("patient_id").alias("n_patients"),
         )
-        .select(
-            "code",
-            category("code").alias("category"),
-            chapter(category("code")).alias("chapter"),
-            "occurrences",
-            "n_patients",
-        )
+        .withColumn("category", category("code"))
+        .select("code", "category", chapter("category").alias("chapter"), "occurrences", "n_patients")
     )
 
 

@@ -18,30 +18,22 @@ WINDOW_MONTHS = 6
 N_WINDOWS = 12 - WINDOW_MONTHS + 1  # windows Jan-Jun ... Jul-Dec of one year
 
 
-def code_baskets(events: DataFrame, year: int = 2010) -> DataFrame:
-    """Distinct codes per (patient, window) from events discharged in ``year``.
+def windowed_codes(events: DataFrame, year: int) -> DataFrame:
+    """(patient_id, code, window) for every window that an event discharged in ``year`` lies in.
 
     Window ``w`` (1-7) covers months ``w`` to ``w + 5``; a month-``m`` event
     belongs to windows ``max(1, m - 5)`` .. ``min(7, m)``, so one scan places
-    every event in all its windows.  Events without a discharge stamp are left
-    out; items are sorted ascending.
+    every event in all its windows.  Events without a discharge stamp are left out.
     """
     month = F.substring("end_stamp", 5, 2).cast("int")
-    windowed = (
-        events.where(F.col("end_stamp").startswith(str(year)))
-        .select("patient_id", "code", month.alias("m"))
-        .select(
-            "patient_id",
-            "code",
-            F.explode(
-                F.sequence(
-                    F.greatest(F.lit(1), F.col("m") - (WINDOW_MONTHS - 1)),
-                    F.least(F.lit(N_WINDOWS), F.col("m")),
-                )
-            ).alias("window"),
-        )
-    )
-    return windowed.groupBy("patient_id", "window").agg(
+    windows = F.sequence(F.greatest(F.lit(1), month - (WINDOW_MONTHS - 1)), F.least(F.lit(N_WINDOWS), month))
+    in_year = events.where(F.col("end_stamp").startswith(str(year)))
+    return in_year.select("patient_id", "code", F.explode(windows).alias("window"))
+
+
+def code_baskets(events: DataFrame, year: int = 2010) -> DataFrame:
+    """Distinct codes, in ascending order, per (patient, window) from events discharged in ``year``."""
+    return windowed_codes(events, year).groupBy("patient_id", "window").agg(
         F.array_sort(F.collect_set("code")).alias("items")
     )
 

@@ -68,7 +68,8 @@ def survival_after_diagnosis(claims: DataFrame, register: DataFrame) -> DataFram
     )
     entries = (
         coded.where(filled("code"))
-        .select("patient_id", "month", chapter(category("code")).alias("chapter"))
+        .select("patient_id", "month", category("code").alias("category"))
+        .select("patient_id", "month", chapter("category").alias("chapter"))
         .where("chapter is not null")
         .groupBy("patient_id", "chapter")
         .agg(F.min("month").alias("entry"))

@@ -34,7 +34,7 @@ from claimlens.functions import (
 )
 from claimlens.operators import claims as claim_ops
 from claimlens.operators.features import DRUG_FEATURE_COLUMNS
-from claimlens.operators.mining import N_WINDOWS, WINDOW_MONTHS
+from claimlens.operators.mining import windowed_codes
 from claimlens.sources.layouts import RAW_LAYOUTS
 from claimlens.sources.layouts import ROW_KEYS
 from claimlens.sources.loaders import (
@@ -130,15 +130,7 @@ def maintain_code_baskets(spark: SparkSession, inpatient_landing: str, output_di
     """Keep each patient's sliding-window code sets of ``year`` up to date; a
     late claim updates every window its discharge month falls in."""
     inpatient = typed_inpatient_claims(new_rows(spark, inpatient_landing, "inpatient_claims", files_per_trigger))
-    events = claim_ops.code_events(inpatient).where(F.col("end_stamp").startswith(str(year)))
-    m = F.substring("end_stamp", 5, 2).cast("int")
-    windowed = events.select(
-        "patient_id",
-        "code",
-        F.explode(
-            F.sequence(F.greatest(F.lit(1), m - (WINDOW_MONTHS - 1)), F.least(F.lit(N_WINDOWS), m))
-        ).alias("window"),
-    )
+    windowed = windowed_codes(claim_ops.code_events(inpatient), year)
     baskets = windowed.groupBy("patient_id", "window").agg(F.collect_set("code").alias("items"))
     _append_changes(
         baskets, output_dir, checkpoint_dir,

@@ -41,14 +41,14 @@ def test_death_period_and_label(spark):
 
 def test_chapters_of_categories(spark):
     cats = ["001", "139", "140", "359", "360", "999", "V58", "E88", "000", "OTH", "XYZ", "", None, "12"]
-    assert one_column(spark, cats, chapter) == [1, 1, 2, 6, 7, 18, 19, 19, None, None, None, None, None, None]
+    assert one_column(spark, cats, lambda _: chapter("x")) == [1, 1, 2, 6, 7, 18, 19, 19, None, None, None, None, None, None]
 
 
 def test_every_numeric_category_lands_in_its_range(spark):
     from claimlens.functions.codes import ICD9_CHAPTER_RANGES
 
     cats = [f"{v:03d}" for v in range(1, 1000)]
-    got = one_column(spark, cats, chapter)
+    got = one_column(spark, cats, lambda _: chapter("x"))
     expected = [next(n for n, lo, hi in ICD9_CHAPTER_RANGES if lo <= v <= hi) for v in range(1, 1000)]
     assert got == expected
 
