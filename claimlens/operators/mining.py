@@ -83,21 +83,22 @@ def _basket_counts(baskets: DataFrame, candidates: DataFrame, per_slice: int = 1
     which meets all candidates of that item.
     """
     by_item = baskets.select(F.explode("items").alias("item"), "items", "n")
+    # One row per category.  The other sides hold whole baskets, which look small where they are stored.
     item_freq = by_item.groupBy("item").agg(
         F.sum("n").alias("item_freq"), F.ceil(F.count("*") / per_slice).alias("slices")
     )
     anchors = (
         candidates.select("antecedent", F.explode("antecedent").alias("item"))
-        .join(item_freq, "item")
+        .join(F.broadcast(item_freq), "item")
         .groupBy("antecedent")
         .agg(F.min(F.struct("item_freq", "item", "slices")).alias("anchor"))
         .select("antecedent", "anchor.item", F.explode(F.expr("sequence(0L, anchor.slices - 1)")).alias("slice"))
     )
-    sliced = by_item.join(item_freq, "item").select(
+    sliced = by_item.join(F.broadcast(item_freq), "item").select(
         "item", F.pmod(F.xxhash64("items"), "slices").alias("slice"), F.col("items").alias("basket"), "n"
     )
     return (
-        anchors.join(sliced, ["item", "slice"])
+        anchors.join(sliced.hint("merge"), ["item", "slice"])
         .where(F.size(F.array_except("antecedent", "basket")) == 0)
         .groupBy("antecedent")
         .agg(F.sum("n").alias("antecedent_freq"))
