@@ -1,6 +1,9 @@
 """How joins and partitions grow with the tables, on small rows made up for the test."""
 
-from claimlens.operators import mining
+import pytest
+
+from claimlens.operators import cohorts, mining
+from claimlens.operators.patients import patient_register
 
 
 def plan(df) -> str:
@@ -13,3 +16,11 @@ def test_baskets_are_merged_with_the_candidates(spark):
     counts = mining._basket_counts(baskets, candidates)
     assert "SortMergeJoin" in plan(counts)
     assert [tuple(row) for row in counts.collect()] == [(["401"], 1)]
+
+
+@pytest.mark.parametrize("compare", [cohorts.code_mortality_contrast, cohorts.cohort_code_rates])
+def test_the_register_is_not_broadcast(spark, compare):
+    events = spark.sql("SELECT * FROM VALUES ('p', '401'), ('q', '401') AS t(patient_id, code)")
+    people = "VALUES ('p', '19300101', ''), ('q', '19300101', '20090101') AS t(patient_id, birth_date, death_date)"
+    register = patient_register(spark.sql(f"SELECT * FROM {people}"))
+    assert "Broadcast" not in plan(compare(events, register))
