@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.functions import STUDY_PERIODS, category, chapter, filled, half_year_period, in_study_period, year_month
+from claimlens.functions import category, chapter, filled, half_year_period, year_month
 from claimlens.operators.models import fold_of_rank
 from claimlens.operators.ordering import rank_in_group
 from claimlens.session import materialize
@@ -106,22 +106,28 @@ def polypharmacy_features(fills: DataFrame, many: int = 5) -> DataFrame:
         F.greatest("fill_date", F.lit(STUDY_START)).alias("first"), F.least(last, F.lit(STUDY_END)).alias("last"),
     )
     supplies = merged_intervals(covered.where("first <= last").distinct(), ["patient_id", "product_id"], "first", "last")
-    # Half-years start with a change of 0, so that no stretch of days lies in two of them.
-    starts = [datetime.date(2008 + (p - 1) // 2, 1 + (p - 1) % 2 * 6, 1) for p in STUDY_PERIODS]
-    borders = F.array(*[F.struct(F.lit(day).alias("day"), F.lit(0).alias("change")) for day in starts])
+    # A supply is cut where a half-year begins, so that each part lies in one of them.
+    period_of = lambda day: half_year_period(year_month(day))
+    begins = F.make_date(F.lit(2008) + F.floor((F.col("period") - 1) / 2), (F.col("period") - 1) % 2 * 6 + 1, F.lit(1))
+    parts = supplies.select(
+        "patient_id", "first", "last", F.explode(F.sequence(period_of("first"), period_of("last"))).alias("period")
+    ).select(
+        "patient_id", "period",
+        F.greatest("first", begins).alias("first"), F.least(F.date_add("last", 1), F.add_months(begins, 6)).alias("end"),
+    )
     ends = F.array(
         F.struct(F.col("first").alias("day"), F.lit(1).alias("change")),
-        F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("change")),
+        F.struct(F.col("end").alias("day"), F.lit(-1).alias("change")),
     )
-    changes = supplies.select("patient_id", F.inline(F.concat(ends, borders)))
-    changes = changes.groupBy("patient_id", "day").agg(F.sum("change").alias("change"))
-    by_day = Window.partitionBy("patient_id").orderBy("day")
+    changes = parts.select("patient_id", "period", F.inline(ends))
+    changes = changes.groupBy("patient_id", "period", "day").agg(F.sum("change").alias("change"))
+    by_day = Window.partitionBy("patient_id", "period").orderBy("day")
     stretches = changes.select(
         "patient_id",
-        half_year_period(year_month("day")).alias("period"),
+        "period",
         F.sum("change").over(by_day).alias("products"),
         F.datediff(F.lead("day").over(by_day), "day").alias("days"),
-    ).where((F.col("products") > 0) & in_study_period("period"))
+    ).where("products > 0")
     return stretches.groupBy("patient_id", "period").agg(
         F.sum("days").cast("int").alias("covered_days"),
         F.coalesce(F.sum(F.when(F.col("products") >= many, F.col("days"))), F.lit(0)).cast("int").alias("polypharmacy_days"),

@@ -4,6 +4,8 @@ import pytest
 
 from claimlens.operators import cohorts, mining
 from claimlens.operators.patients import patient_register
+from claimlens.sources import Warehouse, raw
+from tests.hand_tables import write_hand_tables
 
 
 def plan(df) -> str:
@@ -24,3 +26,15 @@ def test_the_register_is_not_broadcast(spark, compare):
     people = "VALUES ('p', '19300101', ''), ('q', '19300101', '20090101') AS t(patient_id, birth_date, death_date)"
     register = patient_register(spark.sql(f"SELECT * FROM {people}"))
     assert "Broadcast" not in plan(compare(events, register))
+
+
+@pytest.mark.parametrize("read, columns", [
+    ("fills_for", ["patient_id", "fill_date", "product_id", "days_supply"]),
+    ("fills_for", ["patient_id", "fill_date", "product_id", "cost"]),
+    ("claims_for", ["patient_id", "end_date", "diagnoses"]),
+])
+def test_larger_tables_are_dealt_to_more_partitions(spark, tmp_path, monkeypatch, read, columns):
+    folder = write_hand_tables(spark, str(tmp_path))
+    monkeypatch.setattr(raw, "PARTITION_BYTES", 100)
+    rows = getattr(Warehouse(spark, folder), read)(*columns)
+    assert rows.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
