@@ -2,6 +2,7 @@
 
 import pytest
 
+from claimlens.functions import with_chapter_counts
 from claimlens.operators import cohorts, mining
 from claimlens.operators.patients import patient_register
 from claimlens.sources import Warehouse, raw
@@ -38,3 +39,12 @@ def test_larger_tables_are_dealt_to_more_partitions(spark, tmp_path, monkeypatch
     monkeypatch.setattr(raw, "PARTITION_BYTES", 100)
     rows = getattr(Warehouse(spark, folder), read)(*columns)
     assert rows.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_chapter_counting_is_short_enough_to_be_compiled(spark, tmp_path):
+    columns = [f"code_{i}" for i in range(10)]
+    spark.createDataFrame([["401"] * 10], columns).write.parquet(f"{tmp_path}/codes")
+    counted = with_chapter_counts(spark.read.parquet(f"{tmp_path}/codes"), columns, [])
+    stages = counted._jdf.queryExecution().debug().codegenToSeq()
+    longest = max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))
+    assert longest < 8000  # bytes; the JVM only interprets longer methods
