@@ -4,6 +4,7 @@ import pytest
 
 from claimlens.functions import with_chapter_counts
 from claimlens.operators import cohorts, mining
+from claimlens.operators.claims import claim_age_rows
 from claimlens.operators.patients import patient_register
 from claimlens.sources import Warehouse, raw
 from tests.hand_tables import write_hand_tables
@@ -41,6 +42,13 @@ def test_larger_tables_are_dealt_to_more_partitions(spark, tmp_path, monkeypatch
     assert rows.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
 
 
+def test_claims_and_register_are_joined_as_dealt(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw, "PARTITION_BYTES", 100)
+    tables = Warehouse(spark, write_hand_tables(spark, str(tmp_path)))
+    joined = plan(claim_age_rows(tables.claims_for("patient_id", "end_date", "diagnoses"), tables.register))
+    assert "REPARTITION_BY_NUM" in joined and "ENSURE_REQUIREMENTS" not in joined
+
+
 def test_chapter_counting_is_short_enough_to_be_compiled(spark, tmp_path):
     columns = [f"code_{i}" for i in range(10)]
     spark.createDataFrame([["401"] * 10], columns).write.parquet(f"{tmp_path}/codes")
